@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.relational import lookup
+from tidewater.workspace import checkpoint_root
 
 
 def sort(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
@@ -56,12 +57,15 @@ def with_position(
     """Add the 1-based position of each row in a global sort by ``order_by``.
 
     Rows equal on all keys take consecutive positions in some order.  The
-    explicit partition count keeps adaptive execution from merging slices,
-    so the per-slice counts and the rows agree.
+    sorted slices are written once to the session's checkpoint folder, so the
+    per-slice counts and the rows come from the same physical slices even
+    when a lost executor forces part of the job to run again.  This is an
+    action: the sort runs when the function is called.
     """
+    checkpoint_root(df.sparkSession)
     n = partitions or _partitions(df)
     ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per slice: at most ``n`` rows, so it is shipped to every task.
     offsets = counts.select(

@@ -169,12 +169,13 @@ def median_by_type(spark: SparkSession, df: DataFrame, dst: str) -> DataFrame:
 
 def read_department_layout(spark: SparkSession, path: str) -> DataFrame:
     """A department-partitioned clean layer with its declared schema (codes stay text)."""
-    return read_parquet(spark, path, CLEAN_SCHEMA)
+    return read_parquet(spark, path, CLEAN_SCHEMA).select(*CLEAN_SCHEMA.names)
 
 
 def read_department(spark: SparkSession, path: str, department: str = "75") -> DataFrame:
     """Only the rows of one department; only its partition folder is listed and read."""
-    return read_department_layout(spark, path).where(F.col("code_departement") == F.lit(department))
+    rows = read_department_layout(spark, path).where(F.col("code_departement") == F.lit(department))
+    return rows.select(*CLEAN_SCHEMA.names)
 
 
 def orc_roundtrip(spark: SparkSession, df: DataFrame, dst: str) -> DataFrame:
@@ -242,7 +243,7 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
         if value not in present:
             empty = spark.createDataFrame([], data_schema)
             write_table(empty, f"{path.rstrip('/')}/{partition_by}={value}", "parquet", mode="overwrite")
-    return read_parquet(spark, path, schema)
+    return read_parquet(spark, path, schema).select(*schema.names)
 
 
 # --------------------------------------------------------------------------

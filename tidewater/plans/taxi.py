@@ -356,9 +356,14 @@ def total_ranks(trips: DataFrame) -> DataFrame:
 
 
 def top_fares(trips: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` trips with the highest total, numbered 1..k."""
+    """The ``k`` trips with the highest total, numbered 1..k.
+
+    Ties on the total are broken by the other reported columns, so the
+    report is reproducible.
+    """
     cols = ["total_amount", PICKUP, "pulocationid", "dolocationid", "trip_distance", "fare_amount"]
-    return top_k(trips.select(*cols), [F.desc("total_amount")], k)
+    order = [F.desc("total_amount")] + [F.asc_nulls_first(c) for c in cols[1:]]
+    return top_k(trips.select(*cols), order, k)
 
 
 def sorted_trips(trips: DataFrame) -> DataFrame:
