@@ -46,8 +46,9 @@ def with_mean(totals: DataFrame) -> DataFrame:
 
 
 def genres(titles: DataFrame) -> DataFrame:
-    """One row per (movieid, genre): the genres text split on '|', empty pieces dropped."""
-    exploded = titles.select("movieid", F.explode(F.split(F.col("genres"), r"\|", -1)).alias("genre"))
+    """One row per (movieid, genre): the genres text split on '|', empty pieces
+    dropped, a genre named twice in one film counted once."""
+    exploded = titles.select("movieid", F.explode(F.array_distinct(F.split(F.col("genres"), r"\|", -1))).alias("genre"))
     return exploded.where(F.col("genre") != "")
 
 
