@@ -55,13 +55,18 @@ def lookup(
     ``strategy``: ``auto`` broadcasts ``dim`` when it is proven small and
     otherwise leaves the choice to Spark (sort-merge with adaptive skew
     splitting); ``broadcast`` does the same check but salts hot keys when the
-    dimension is too large; ``merge`` forces a shuffled sort-merge join.
+    dimension is too large; ``salted`` always salts hot keys over a shuffle;
+    ``merge`` forces a shuffled sort-merge join.
     The dimension key columns are dropped unless ``keep_dim_key``; with
     ``null_safe`` a NULL key matches a NULL key.
     """
     lkeys, rkeys = _as_list(fact_key), _as_list(dim_key)
-    if strategy not in ("auto", "broadcast", "merge"):
+    if strategy not in ("auto", "broadcast", "merge", "salted"):
         raise ValueError(f"unknown strategy {strategy!r}")
+    if strategy == "salted":
+        if len(lkeys) != 1 or how not in ("left", "inner") or null_safe:
+            raise ValueError("salting needs one key and an inner or left join")
+        return salted_join(fact, dim, lkeys[0], rkeys[0], how=how, keep_dim_key=keep_dim_key)
     if strategy == "merge":
         small = False
     else:

@@ -568,6 +568,16 @@ def run_with_zone_names(spark: SparkSession, root: str) -> DataFrame:
     return with_zone_names(*_tz(spark, root))
 
 
+def run_with_zone_names_salted(spark: SparkSession, root: str) -> DataFrame:
+    """Trips named by zone with hot pickup zones salted over a shuffle."""
+    return with_zone_names(*_tz(spark, root), strategy="salted")
+
+
+def run_borough_counts_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The borough report with every trip row joined by a forced sort-merge join."""
+    return borough_counts_row_join(*_tz(spark, root), strategy="merge")
+
+
 def run_zone_coverage(spark: SparkSession, root: str) -> DataFrame:
     return zone_coverage(*_tz(spark, root))
 
