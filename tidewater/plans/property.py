@@ -218,10 +218,11 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
     the changes) are first written to ``staging``, a new folder, and then
     swapped in with a dynamic partition overwrite; a touched partition left
     with no rows is overwritten by an empty file set.  The swap is not atomic.
-    Returns the layer read back.
+    The layer is read with the schema of ``changes``, so partition values such
+    as "01" stay text.  Returns the layer read back.
     """
-    current = read_parquet(spark, path)
-    schema = current.schema
+    schema = changes.schema
+    current = read_parquet(spark, path, schema)
     change_keys = changes.select(*keys).distinct()
     moved_from = current.join(change_keys, keys, "left_semi").select(partition_by)
     touched_df = changes.select(partition_by).union(moved_from).distinct()

@@ -3,7 +3,9 @@
 Text formats lose information by default: CSV writers trim spaces, and CSV
 and JSON cut timestamps to milliseconds.  These helpers set the options that
 make a write followed by a read with the same schema lossless: spaces kept,
-microsecond timestamp formats on both sides, nulls as empty CSV fields.
+microsecond timestamp formats on both sides, nulls as empty CSV fields.  The
+one thing CSV cannot keep apart is an empty text from a NULL: with nulls as
+empty fields, both read back as NULL (JSON and Parquet keep them apart).
 """
 
 from __future__ import annotations
