@@ -25,9 +25,14 @@ def tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def split_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct documents split into (valid with a parsed ``doc`` column, invalid)."""
+    """Distinct documents with a parsed ``doc`` column, and the invalid ones.
+
+    An invalid body parses to a NULL ``doc``, which yields no station entry,
+    so the first frame needs no filter (and each body is parsed once); the
+    second holds the invalid documents for quarantine.
+    """
     parsed = dedup(docs).withColumn("doc", parse("body"))
-    return parsed.where(F.col("doc").isNotNull()), parsed.where(F.col("doc").isNull()).drop("doc")
+    return parsed, parsed.where(F.col("doc").isNull()).drop("doc")
 
 
 def status_entries(valid: DataFrame) -> DataFrame:
@@ -56,7 +61,7 @@ def flatten(status_docs: DataFrame) -> DataFrame:
 
 def info_entries(info_docs: DataFrame) -> DataFrame:
     """One typed row per (description document, station entry)."""
-    parsed = info_docs.withColumn("doc", parse("body")).where(F.col("doc").isNotNull())
+    parsed = info_docs.withColumn("doc", parse("body"))
     rows = parsed.select("fetched_at", F.explode(elements("doc", "$.data.stations")).alias("e"))
     return rows.select(
         "fetched_at",

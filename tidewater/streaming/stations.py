@@ -19,8 +19,7 @@ def latest_status(stream: DataFrame) -> DataFrame:
     Invalid documents parse to NULL and contribute no entry; a repeated
     document yields the same maximum, so it changes nothing.
     """
-    valid = stream.withColumn("doc", parse("body")).where(F.col("doc").isNotNull())
-    entries = status_entries(valid)
+    entries = status_entries(stream.withColumn("doc", parse("body")))
     best = F.max(F.struct("fetched_at", *LATEST_COLUMNS)).alias("_b")
     return entries.groupBy("station_id").agg(best).select("station_id", *[F.col(f"_b.{c}").alias(c) for c in LATEST_COLUMNS], F.col("_b.fetched_at").alias("fetched_at"))
 
