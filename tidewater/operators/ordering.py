@@ -107,12 +107,12 @@ def with_group_ranks(
     ties = positioned.groupBy(*keys, value).agg(F.min("_p").alias("_tie_start"))
     ties = with_position(ties, korder + [vorder], "_dp")
     groups = ties.groupBy(*keys).agg(F.min("_tie_start").alias("_grp_start"), F.min("_dp").alias("_grp_dp"))
-    ties = lookup(ties, groups, keys, keys, how="inner", null_safe=True).select(
+    ties = lookup(ties, groups, keys, keys, how="inner", null_safe=True, materialize=True).select(
         *keys,
         value,
         "_grp_start",
         (F.col("_tie_start") - F.col("_grp_start") + 1).cast("int").alias(rank),
         (F.col("_dp") - F.col("_grp_dp") + 1).cast("int").alias(dense_rank),
     )
-    joined = lookup(positioned, ties, keys + [value], keys + [value], how="inner", null_safe=True)
+    joined = lookup(positioned, ties, keys + [value], keys + [value], how="inner", null_safe=True, materialize=True)
     return joined.withColumn(row_num, (F.col("_p") - F.col("_grp_start") + 1).cast("int")).drop("_p", "_grp_start")

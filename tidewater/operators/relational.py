@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.workspace import checkpoint_root
+
 # Largest dimension we ship whole to every task, in rows.
 DEFAULT_BROADCAST_ROWS = 200_000
 
@@ -49,9 +51,17 @@ def lookup(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     keep_dim_key: bool = False,
     null_safe: bool = False,
+    bound: int | None = None,
+    materialize: bool = False,
 ) -> DataFrame:
     """Join attributes of ``dim`` onto ``fact`` by key.
 
+    ``bound`` states a row bound the caller has proven (one row per distance
+    band, say); within ``max_broadcast_rows`` it replaces the counting job.
+    ``materialize`` writes a derived ``dim`` (an aggregate of the facts) to
+    the checkpoint folder first, so the size check and the join share one
+    computation of it instead of running it twice.
+
     ``strategy``: ``auto`` broadcasts ``dim`` when it is proven small and
     otherwise leaves the choice to Spark (sort-merge with adaptive skew
     splitting); ``broadcast`` does the same check but salts hot keys when the
@@ -67,8 +77,13 @@ def lookup(
         if len(lkeys) != 1 or how not in ("left", "inner") or null_safe:
             raise ValueError("salting needs one key and an inner or left join")
         return salted_join(fact, dim, lkeys[0], rkeys[0], how=how, keep_dim_key=keep_dim_key)
+    if materialize and strategy != "merge":
+        checkpoint_root(dim.sparkSession)
+        dim = dim.checkpoint(eager=True)
     if strategy == "merge":
         small = False
+    elif bound is not None and bound <= max_broadcast_rows:
+        small = True
     else:
         small = is_small(dim, max_broadcast_rows)
         if not small and strategy == "broadcast" and len(lkeys) == 1 and how in ("left", "inner") and not null_safe:

@@ -116,7 +116,7 @@ def facts(road_crashes: DataFrame, crash_places: DataFrame, crash_vehicles: Data
     p = people(crash_people).select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais")
     out = lookup(p, vehicles, ["num_acc", "id_vehicule"], ["num_acc", "id_vehicule"], how="left")
     out = lookup(out, road_crashes.select("num_acc", "an", "dep", "atm"), "num_acc", "num_acc", how="left")
-    out = lookup(out, road_category(crash_places), "num_acc", "num_acc", how="left")
+    out = lookup(out, road_category(crash_places), "num_acc", "num_acc", how="left", materialize=True)
     return out.select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais", "catv", "an", "dep", "atm", "catr")
 
 
@@ -204,7 +204,7 @@ def user_profiles(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame
 
 def road_severity_crosstab(crash_places: DataFrame, crash_people: DataFrame) -> DataFrame:
     """People per road category (rows) and severity (columns), unknown severities pooled."""
-    p = lookup(people(crash_people).select("num_acc", "grav"), road_category(crash_places), "num_acc", "num_acc")
+    p = lookup(people(crash_people).select("num_acc", "grav"), road_category(crash_places), "num_acc", "num_acc", materialize=True)
     labelled = p.withColumn(
         "severity",
         F.coalesce(*[F.when(F.col("grav") == k, F.lit(v)) for k, v in SEVERITY_LABELS.items()], F.lit("unknown")),

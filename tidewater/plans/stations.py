@@ -88,7 +88,7 @@ def availability(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
     """Latest status of every station seen in a status entry, with its latest description."""
     status = latest_per_station(flatten(status_docs), STATUS_COLUMNS)
     info = latest_per_station(info_entries(info_docs), ["name", "capacity"]).select("station_id", "name", "capacity")
-    joined = lookup(status, info.withColumnRenamed("station_id", "_sid"), "station_id", "_sid", how="left")
+    joined = lookup(status, info.withColumnRenamed("station_id", "_sid"), "station_id", "_sid", how="left", materialize=True)
     return joined.select("station_id", "station_code", "name", "capacity", "bikes", "ebike", "docks", "last_reported", "fetched_at")
 
 

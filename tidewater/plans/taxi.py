@@ -335,7 +335,7 @@ def top_share(trips: DataFrame, zones: DataFrame, n: int = 3) -> DataFrame:
     month = month_trips(trips).select("pulocationid", "total_amount")
     best = top_n(month, ["pulocationid"], [F.desc("total_amount")], n)
     totals = month.groupBy("pulocationid").agg(money_sum("total_amount").alias("cents"))
-    withtot = lookup(best, totals.withColumnRenamed("pulocationid", "_z"), "pulocationid", "_z", how="left")
+    withtot = lookup(best, totals.withColumnRenamed("pulocationid", "_z"), "pulocationid", "_z", how="left", materialize=True)
     named = lookup(withtot, zone_names(zones), "pulocationid", "locationid", how="left")
     return named.select(
         "pulocationid",
@@ -475,7 +475,8 @@ def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("high_fence"),
     )
-    flagged = lookup(cleaned, fences, "distance_band", "distance_band", how="inner")
+    # One row per band label: a proven bound.
+    flagged = lookup(cleaned, fences, "distance_band", "distance_band", how="inner", bound=len(BAND_LABELS) + 1)
     return flagged.where((F.col("fare_per_km") < F.col("low_fence")) | (F.col("fare_per_km") > F.col("high_fence"))).select(
         PICKUP, "pulocationid", "distance_km", "fare_amount", "fare_per_km", "distance_band", "low_fence", "high_fence"
     )
