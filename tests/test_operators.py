@@ -184,3 +184,12 @@ def test_epoch_seconds_read_as_utc_wall_clock(spark):
 
     df = spark.createDataFrame([(1709510356,), (None,)], "e long")
     assert [r[0] for r in df.select(epoch_to_wall_clock("e")).collect()] == [dt.datetime(2024, 3, 3, 23, 59, 16), None]
+
+
+def test_project_derive_and_coerce(spark):
+    from tidewater.operators.clean import coerce, derive, project
+
+    df = spark.createDataFrame([("1", "2024-01-31", "x", 2.0), ("n/a", "31/01/2024", None, 0.0)], "a string, d string, t string, v double")
+    out = project(derive(df, w="v * 2", u=F.upper("t")), keep=["a", "d", "w", "u"], rename={"u": "upper_t"}, drop=["w"])
+    typed = coerce(out, {"a": "int", "d": "date:yyyy-MM-dd"}).collect()
+    assert [tuple(r) for r in typed] == [(1, dt.date(2024, 1, 31), "X"), (None, None, None)]

@@ -16,6 +16,42 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def project(
+    df: DataFrame,
+    keep: Sequence[str] | None = None,
+    rename: Mapping[str, str] | None = None,
+    drop: Sequence[str] | None = None,
+) -> DataFrame:
+    """Keep, rename and drop columns (in that order)."""
+    out = df.select(*keep) if keep else df
+    if rename:
+        out = out.withColumnsRenamed(dict(rename))
+    return out.drop(*drop) if drop else out
+
+
+def derive(df: DataFrame, **exprs: Column | str) -> DataFrame:
+    """Add or replace columns from Column expressions or SQL expression text."""
+    return df.withColumns({name: F.expr(e) if isinstance(e, str) else e for name, e in exprs.items()})
+
+
+def coerce(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast raw text columns to types; values that do not convert become NULL.
+
+    Dates and timestamps may be given as ``date:<pattern>`` or
+    ``timestamp_ntz:<pattern>``.
+    """
+    cols = {}
+    for name, t in types.items():
+        c = F.col(name)
+        if t.startswith("date:"):
+            cols[name] = F.try_to_date(c, t[5:])
+        elif t.startswith("timestamp_ntz:"):
+            cols[name] = F.try_to_timestamp(c, F.lit(t[14:])).cast("timestamp_ntz")
+        else:
+            cols[name] = c.try_cast(t)
+    return df.withColumns(cols)
+
+
 def all_of(*predicates: Column) -> Column:
     """AND of predicates; a NULL outcome counts as false when used in ``where``."""
     return reduce(lambda a, b: a & b, predicates)

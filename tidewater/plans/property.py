@@ -109,18 +109,19 @@ def per_type_median(clean_rows: DataFrame) -> DataFrame:
     )
 
 
-def price_trend(df: DataFrame) -> DataFrame:
-    """Lower median price per m² per department and year, with the % change on
-    the same department's previous calendar year."""
-    yearly = lab_clean(df).groupBy("code_departement", F.year("date_mutation").alias("year")).agg(
+def price_trend(df: DataFrame, area: str = "code_departement") -> DataFrame:
+    """Lower median price per m² per area (department by default, or any of the
+    kept columns such as ``nom_commune``) and year, with the % change on the
+    same area's previous calendar year."""
+    yearly = lab_clean(df).groupBy(area, F.year("date_mutation").alias("year")).agg(
         F.count(F.lit(1)).alias("sales"), lower_median("price_m2").cast("double").alias("median_price_m2")
     )
     prior = yearly.select(
-        F.col("code_departement").alias("_dep"), (F.col("year") + 1).alias("_next"), F.col("median_price_m2").alias("_prev")
+        F.col(area).alias("_area"), (F.col("year") + 1).alias("_next"), F.col("median_price_m2").alias("_prev")
     )
-    out = lookup(yearly, prior, ["code_departement", "year"], ["_dep", "_next"], how="left")
+    out = lookup(yearly, prior, [area, "year"], ["_area", "_next"], how="left", materialize=True)
     change = F.try_divide((F.col("median_price_m2") - F.col("_prev")) * F.lit(100.0), F.col("_prev"))
-    return out.select("code_departement", "year", "sales", "median_price_m2", half_up(change, 1).alias("change_pct"))
+    return out.select(area, "year", "sales", "median_price_m2", half_up(change, 1).alias("change_pct"))
 
 
 def one_per_mutation(df: DataFrame) -> DataFrame:
