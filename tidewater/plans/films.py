@@ -101,7 +101,9 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, m
     widest = current.groupBy("userid").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
     recs = model.recommendForAllUsers(k + int(widest))
     flat = recs.select("userid", F.explode("recommendations").alias("r")).select(
-        "userid", F.col("r.movieid").cast("long").alias("movieid"), F.col("r.rating").cast("double").alias("score")
+        F.col("userid").cast("long").alias("userid"),
+        F.col("r.movieid").cast("long").alias("movieid"),
+        F.col("r.rating").cast("double").alias("score"),
     )
     unrated = flat.join(current.select("userid", "movieid"), ["userid", "movieid"], "left_anti")
     best = top_n(unrated, ["userid"], [F.desc("score"), F.asc("movieid")], k)
