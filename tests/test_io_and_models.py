@@ -146,3 +146,18 @@ def test_recommendations_follow_the_rules_and_beat_the_mean(spark):
         F.sqrt(F.avg((F.col("rating") - F.lit(mean)) ** 2)).alias("mean"),
     ).first()
     assert err.model < err.mean
+
+
+def test_tiered_recommendations_equal_the_one_pass_list(spark, monkeypatch):
+    rng = random.Random(8)
+    rows = []
+    for u in range(1, 41):
+        # Made-up ratings: a few heavy raters and many light ones.
+        n = 30 if u <= 3 else rng.randint(2, 6)
+        for i in rng.sample(range(1, 61), n):
+            rows.append((u, i, float(rng.randint(1, 10)) / 2, 1_600_000_000 + u * 100 + i))
+    ratings = spark.createDataFrame(rows, "userid long, movieid long, rating double, rated_at long")
+    one_pass = sorted(map(tuple, films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()))
+    monkeypatch.setattr(films, "ONE_PASS_CANDIDATES", 0)
+    tiered = sorted(map(tuple, films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()))
+    assert [r[:3] for r in tiered] == [r[:3] for r in one_pass]

@@ -21,6 +21,7 @@ from tidewater.operators.relational import lookup, orphans
 from tidewater.operators.windows import top_n
 from tidewater.sources import schemas
 from tidewater.sources.io import load_table, read_csv, read_parquet, write_results, write_table
+from tidewater.workspace import checkpoint_root
 
 # Label films carry when they have no genre.
 NO_GENRE = "(no genres listed)"
@@ -90,16 +91,50 @@ def genre_rank(ratings: DataFrame, titles: DataFrame, min_votes: int = 30, n: in
     return best.select("genre", F.col("position").cast("int"), "movieid", "title", "votes", "mean_rating")
 
 
+def _history_tiers(current: DataFrame, base: int = 4) -> DataFrame:
+    """Users with their history tier: tier t holds histories of base**(t-1) < n <= base**t."""
+    n = F.count(F.lit(1))
+    hist = current.groupBy("userid").agg(n.alias("n"))
+    tier = F.when(F.col("n") <= 1, F.lit(0)).otherwise(F.ceil(F.log(float(base), F.col("n").cast("double"))).cast("int"))
+    return hist.withColumn("tier", tier)
+
+
+# Candidate lists (users x list length) small enough to ask for in one pass.
+ONE_PASS_CANDIDATES = 50_000_000
+
+
 def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, max_iter: int = 10) -> DataFrame:
     """Top ``k`` unrated films for every user from an ALS factorisation.
 
-    Asking for ``k`` plus the largest number of films any user rated and then
-    removing the rated ones leaves every user's exact top ``k`` unrated films.
+    A user's exact top ``k`` unrated films are among the top ``k + n`` films
+    predicted for them, where ``n`` is the number of films they rated.  Users
+    are grouped into tiers of similar history length (one row per tier comes
+    back to the Spark driver).  When asking every user for ``k`` plus the
+    longest history is cheap, or tiers would not halve the work, one pass
+    does it; otherwise each tier asks for ``k`` plus its own longest history,
+    so one heavy rater does not inflate the list kept for everybody.
     """
-    current = current_ratings(ratings).select("userid", "movieid", "rating")
+    checkpoint_root(ratings.sparkSession)
+    # Written once: the fit, the tiers and the rated-film exclusion all read it.
+    current = current_ratings(ratings).select("userid", "movieid", "rating").checkpoint(eager=True)
     model = fit_als(current, "userid", "movieid", "rating", rank=rank, seed=seed, max_iter=max_iter)
-    widest = current.groupBy("userid").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    recs = model.recommendForAllUsers(k + int(widest))
+    tiers = _history_tiers(current)
+    stats = tiers.groupBy("tier").agg(F.max("n").alias("widest"), F.count(F.lit(1)).alias("users")).collect()
+    longest = max((r["widest"] for r in stats), default=0)
+    one_pass = sum(r["users"] for r in stats) * (k + longest)
+    tiered = sum(r["users"] * (k + r["widest"]) for r in stats)
+    if one_pass <= ONE_PASS_CANDIDATES or 2 * tiered >= one_pass:
+        recs = model.recommendForAllUsers(k + int(longest))
+    else:
+        parts = [
+            model.recommendForUserSubset(
+                tiers.where(F.col("tier") == r["tier"]).select(F.col("userid").cast("int").alias("userid")), k + int(r["widest"])
+            )
+            for r in sorted(stats, key=lambda r: r["tier"])
+        ]
+        recs = parts[0]
+        for p in parts[1:]:
+            recs = recs.unionByName(p)
     flat = recs.select("userid", F.explode("recommendations").alias("r")).select(
         F.col("userid").cast("long").alias("userid"),
         F.col("r.movieid").cast("long").alias("movieid"),
