@@ -262,7 +262,7 @@ def run_medallion(spark: SparkSession, sources: Mapping[str, str], root: str, en
         raw = read_csv(spark, sources[name], schema, sep=sep, encoding=encoding)
         year = F.col("an") if name == "road_crashes" else crash_year(F.col("num_acc"))
         layer = dedup(raw).withColumn("year", year)
-        write_table(layer, f"{silver}/{name}", "parquet", mode="overwrite", partition_by=["year"])
+        write_table(layer, f"{silver}/{name}", "parquet", partition_by=["year"])
     s = {name: read_parquet(spark, f"{silver}/{name}").drop("year") for name in CSV_SCHEMAS}
     gold = {
         "yearly_totals": yearly_totals(s["road_crashes"], s["crash_vehicles"], s["crash_people"]),

@@ -174,9 +174,9 @@ def run_medallion(spark: SparkSession, ratings_csv: str, titles_csv: str, root:
     titles = read_csv(spark, titles_csv, schemas.FILM_TITLES)
     silver_path = f"{root.rstrip('/')}/silver/ratings"
     silver = current_ratings(ratings).withColumn("year", rating_year(F.col("rated_at")))
-    write_table(silver, silver_path, "parquet", mode="overwrite", partition_by=["year"])
+    write_table(silver, silver_path, "parquet", partition_by=["year"])
     back = read_parquet(spark, silver_path)
-    write_table(titles, f"{root.rstrip('/')}/silver/titles", "parquet", mode="overwrite")
+    write_table(titles, f"{root.rstrip('/')}/silver/titles", "parquet")
     films = read_parquet(spark, f"{root.rstrip('/')}/silver/titles")
     current = back.select("userid", "movieid", "rating", "rated_at")
     gold = {

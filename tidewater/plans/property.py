@@ -146,6 +146,8 @@ def fill_defaults(df: DataFrame, values: Mapping[str, object] | None = None) ->
 def ingest(spark: SparkSession, csv_path: str, dst: str) -> DataFrame:
     """Typed gzip CSV -> ten columns -> lab preset -> Parquet by month -> re-read.
 
+    ``dst`` must not exist yet (as for every layer this module writes).
+
     The CSV is read with the full 40-column schema and codes as text.  After
     the write, the per-month counts read back must equal those written.
     Returns sales and mean price per m² per type from the re-read copy.
@@ -154,7 +156,7 @@ def ingest(spark: SparkSession, csv_path: str, dst: str) -> DataFrame:
     cleaned = lab_clean(raw).withColumn("month", F.date_format("date_mutation", "yyyy-MM"))
     with cached(cleaned) as rows:
         written = {r["month"]: r["n"] for r in rows.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
-        write_table(rows, dst, "parquet", mode="overwrite", partition_by=["month"])
+        write_table(rows, dst, "parquet", partition_by=["month"])
     back = read_parquet(spark, dst, StructType(CLEAN_SCHEMA.fields + [StructField("month", StringType(), True)]))
     reread = {r["month"]: r["n"] for r in back.groupBy("month").agg(F.count(F.lit(1)).alias("n")).collect()}
     if reread != written:
@@ -164,7 +166,7 @@ def ingest(spark: SparkSession, csv_path: str, dst: str) -> DataFrame:
 
 def median_by_type(spark: SparkSession, df: DataFrame, dst: str) -> DataFrame:
     """Demo preset written by department, re-read with codes as text, medians per type."""
-    write_table(demo_clean(df), dst, "parquet", mode="overwrite", partition_by=["code_departement"])
+    write_table(demo_clean(df), dst, "parquet", partition_by=["code_departement"])
     return per_type_median(read_department_layout(spark, dst))
 
 
@@ -181,7 +183,7 @@ def read_department(spark: SparkSession, path: str, department: str = "75") -> D
 
 def orc_roundtrip(spark: SparkSession, df: DataFrame, dst: str) -> DataFrame:
     """The lab-clean rows written as ORC and read back with the same schema."""
-    write_table(lab_clean(df), dst, "orc", mode="overwrite")
+    write_table(lab_clean(df), dst, "orc")
     return read_orc(spark, dst, CLEAN_SCHEMA)
 
 

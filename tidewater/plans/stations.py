@@ -96,7 +96,7 @@ def run_flatten(spark: SparkSession, root: str, quarantine: str | None = None) -
     """Flatten the status feed; invalid documents are written to ``quarantine``."""
     status, _ = tables(spark, root)
     valid, invalid = split_documents(status)
-    write_table(invalid.select("fetched_at", "feed", "body"), quarantine or fresh_dir(spark, "station-quarantine"), "parquet", mode="overwrite")
+    write_table(invalid.select("fetched_at", "feed", "body"), quarantine or fresh_dir(spark, "station-quarantine"), "parquet")
     return status_entries(valid)
 
 

@@ -27,7 +27,7 @@ def tag_tokens(film_tags: DataFrame) -> DataFrame:
 def write_word_counts(film_tags: DataFrame, path: str) -> None:
     """All word counts as text, one ``word<TAB>occurrences`` line per word."""
     counts = word_counts(film_tags, "tag")
-    write_table(counts.select(F.concat_ws("\t", "word", F.col("occurrences").cast("string")).alias("value")), path, "text", mode="overwrite")
+    write_table(counts.select(F.concat_ws("\t", "word", F.col("occurrences").cast("string")).alias("value")), path, "text")
 
 
 def run_word_count(spark: SparkSession, root: str, top: int = 5, out: str | None = None) -> DataFrame:

@@ -649,7 +649,7 @@ def run_medallion(spark: SparkSession, raw_trips: str, zones_csv: str, root: str
     base = root.rstrip("/")
     raw = read_parquet(spark, raw_trips)
     zones = read_csv(spark, zones_csv)
-    write_table(silver_trips(raw), f"{base}/silver/trips", "parquet", mode="overwrite", partition_by=["pickup_month"])
+    write_table(silver_trips(raw), f"{base}/silver/trips", "parquet", partition_by=["pickup_month"])
     silver = read_parquet(spark, f"{base}/silver/trips")
     per_zone = zone_table(silver, zones)
     boroughs = per_zone.groupBy("borough").agg(

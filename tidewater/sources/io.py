@@ -180,7 +180,7 @@ def write_table(
         raise ValueError(f"unknown format {fmt!r}")
 
 
-def write_results(results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", mode: str = "overwrite") -> dict[str, str]:
+def write_results(results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", mode: str = "errorifexists") -> dict[str, str]:
     """Write each small named result as one file under ``root/<name>``.
 
     Only for bounded results (aggregates, top-k): ``coalesce(1)`` funnels the
