@@ -193,3 +193,13 @@ def test_project_derive_and_coerce(spark):
     out = project(derive(df, w="v * 2", u=F.upper("t")), keep=["a", "d", "w", "u"], rename={"u": "upper_t"}, drop=["w"])
     typed = coerce(out, {"a": "int", "d": "date:yyyy-MM-dd"}).collect()
     assert [tuple(r) for r in typed] == [(1, dt.date(2024, 1, 31), "X"), (None, None, None)]
+
+
+def test_with_position_spreads_a_third_of_identical_rows(spark):
+    data = [(7, 1.0)] * 600 + [(k % 9, float(k % 13)) for k in range(1200)]
+    df = spark.createDataFrame(data, "k int, v double").repartition(4)
+    out = with_position(df, [F.asc("k"), F.desc("v")], "position", partitions=6)
+    rows = out.collect()
+    _positions_ok(rows, lambda r: (r.k, -r.v))
+    per_slice = out.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in per_slice) < 600

@@ -53,10 +53,14 @@ def with_position(
     order_by: Sequence[Column],
     name: str = "position",
     partitions: int | None = None,
+    spread_ties: bool = True,
+    seed: int = 11,
 ) -> DataFrame:
     """Add the 1-based position of each row in a global sort by ``order_by``.
 
-    Rows equal on all keys take consecutive positions in some order.  The
+    Rows equal on all keys take consecutive positions in some order; with
+    ``spread_ties`` a random last key lets even a third of the table made of
+    identical rows spread over many slices instead of one.  The
     sorted slices are written once to the session's checkpoint folder, so the
     per-slice counts and the rows come from the same physical slices even
     when a lost executor forces part of the job to run again.  This is an
@@ -64,8 +68,13 @@ def with_position(
     """
     checkpoint_root(df.sparkSession)
     n = partitions or _partitions(df)
-    ordered = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
-    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()}).checkpoint(eager=True)
+    keys = list(order_by)
+    if spread_ties:
+        df = df.withColumn("_spread", F.rand(seed))
+        keys.append(F.col("_spread"))
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    tagged = ordered.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    tagged = tagged.drop("_spread").checkpoint(eager=True)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
     # One row per slice: at most ``n`` rows, so it is shipped to every task.
     offsets = counts.select(
@@ -102,10 +111,10 @@ def with_group_ranks(
     v = F.col(value)
     vorder = v.desc_nulls_last() if descending else v.asc_nulls_first()
     korder = [F.col(k).asc_nulls_first() for k in keys]
-    positioned = with_position(df.withColumn("_tie", F.rand(seed)), korder + [vorder, F.col("_tie")], "_p").drop("_tie")
+    positioned = with_position(df, korder + [vorder], "_p", seed=seed)
 
     ties = positioned.groupBy(*keys, value).agg(F.min("_p").alias("_tie_start"))
-    ties = with_position(ties, korder + [vorder], "_dp")
+    ties = with_position(ties, korder + [vorder], "_dp", spread_ties=False)
     groups = ties.groupBy(*keys).agg(F.min("_tie_start").alias("_grp_start"), F.min("_dp").alias("_grp_dp"))
     ties = lookup(ties, groups, keys, keys, how="inner", null_safe=True, materialize=True).select(
         *keys,
