@@ -203,3 +203,19 @@ def test_with_position_spreads_a_third_of_identical_rows(spark):
     _positions_ok(rows, lambda r: (r.k, -r.v))
     per_slice = out.groupBy(F.spark_partition_id()).count().collect()
     assert max(r["count"] for r in per_slice) < 600
+
+
+def test_flatten_records_and_group_shares(spark, tmp_path):
+    from tidewater.operators.nested import flatten_records
+    from tidewater.operators.windows import with_share
+    from tidewater.sources.io import read_json
+
+    # Made-up multi-line feed document with a nested station list.
+    doc = '{"ttl": 60,\n "data": {"stations": [{"station_id": 1, "name": "A"}, {"station_id": 2, "name": "B"}]}}'
+    (tmp_path / "feed.json").write_text(doc)
+    df = read_json(spark, str(tmp_path / "feed.json"), multi_line=True)
+    rows = flatten_records(df, "data.stations", keep=["ttl"]).collect()
+    assert [(r.ttl, r.station_id, r.name) for r in rows] == [(60, 1, "A"), (60, 2, "B")]
+    shares = with_share(spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0), (None, 5.0)], "g string, v double"), ["g"], "v")
+    got = sorted((r.g or "", r.v, r.group_total, r.share_pct) for r in shares.collect())
+    assert got == [("", 5.0, 5.0, 100.0), ("a", 1.0, 4.0, 25.0), ("a", 3.0, 4.0, 75.0), ("b", 2.0, 2.0, 100.0)]

@@ -467,10 +467,10 @@ def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
     back to the trips by band.
     """
     cleaned = clean(enrich(trips))
-    fences = cleaned.groupBy("distance_band").agg(
-        agg.exact_percentile("fare_per_km", 0.25).alias("q1"),
-        agg.exact_percentile("fare_per_km", 0.75).alias("q3"),
-    ).select(
+    quartiles = cleaned.groupBy("distance_band").agg(
+        F.percentile(F.col("fare_per_km"), F.array(F.lit(0.25), F.lit(0.75))).alias("q")
+    )
+    fences = quartiles.select("distance_band", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")).select(
         "distance_band",
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("high_fence"),
