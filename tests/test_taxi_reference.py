@@ -3,7 +3,7 @@
 import pytest
 
 from tests.reference import assert_same_rows
-from tidewater.plans import formats, sql, taxi
+from tidewater.plans import sql, taxi
 from tidewater.plans import taxi_sql as ref
 from tidewater.sources.io import load_table
 
