@@ -19,6 +19,7 @@ CASES = {
     "running_revenue": (taxi.run_running_revenue, ref.RUNNING_REVENUE_SQL),
     "top_share": (taxi.run_top_share, ref.TOP_SHARE_SQL),
     "time_profile": (taxi.run_time_profile, ref.TIME_PROFILE_SQL),
+    "payment_mix": (taxi.run_payment_mix, ref.PAYMENT_MIX_SQL),
     "top_routes": (taxi.run_top_routes, ref.TOP_ROUTES_SQL),
     "fare_anomalies": (taxi.run_fare_anomalies, ref.FARE_ANOMALIES_SQL),
     "positive_summary": (taxi.run_positive_summary, ref.POSITIVE_SUMMARY_SQL),

@@ -318,3 +318,23 @@ def run_crosstab(spark: SparkSession, root: str) -> DataFrame:
 def run_people_orphans(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return people_orphans(t["crash_people"], t["crash_vehicles"])
+
+
+def vehicle_severity(road_crashes: DataFrame, crash_places: DataFrame, crash_vehicles: DataFrame, crash_people: DataFrame) -> DataFrame:
+    """People per vehicle category (NULL when the vehicle is not listed): killed,
+    hospitalised and the percent seriously hurt."""
+    f = facts(road_crashes, crash_places, crash_vehicles, crash_people)
+    people_n = F.count(F.lit(1))
+    killed = F.count(F.when(F.col("grav") == 2, F.lit(1)))
+    hospital = F.count(F.when(F.col("grav") == 3, F.lit(1)))
+    return f.groupBy("catv").agg(
+        people_n.alias("people"),
+        killed.alias("killed"),
+        hospital.alias("hospitalised"),
+        half_up((killed + hospital) * F.lit(100.0) / people_n, 2).alias("severe_pct"),
+    )
+
+
+def run_vehicle_severity(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return vehicle_severity(t["road_crashes"], t["crash_places"], t["crash_vehicles"], t["crash_people"])

@@ -141,3 +141,11 @@ SELECT cy.an, cy.crashes, CAST(COALESCE(vy.vehicles, 0) AS BIGINT) AS vehicles,
        CAST(COALESCE(py.people, 0) AS BIGINT) AS people, CAST(COALESCE(py.killed, 0) AS BIGINT) AS killed
 FROM cy LEFT JOIN vy ON vy.an = cy.an LEFT JOIN py ON py.an = cy.an
 """
+
+# People per vehicle category with killed, hospitalised and the percent seriously hurt.
+CRASH_VEHICLE_SEVERITY_SQL = f"""
+WITH f AS ({CRASH_FACTS_SQL})
+SELECT catv, COUNT(*) AS people, COUNT(*) FILTER (WHERE grav = 2) AS killed, COUNT(*) FILTER (WHERE grav = 3) AS hospitalised,
+       {half("COUNT(*) FILTER (WHERE grav IN (2, 3)) * 100.0::DOUBLE / COUNT(*)", 2)} AS severe_pct
+FROM f GROUP BY catv
+"""

@@ -106,3 +106,21 @@ def run_info_fields(spark: SparkSession, root: str) -> DataFrame:
 
 def run_availability(spark: SparkSession, root: str) -> DataFrame:
     return availability(*tables(spark, root))
+
+
+def daily_empty(status_docs: DataFrame) -> DataFrame:
+    """Per station and day: status snapshots, mean bikes available (2 dp) and
+    the percent of snapshots with no bike (2 dp, over snapshots that report a
+    count)."""
+    from tidewater.functions.numeric import half_up
+
+    entries = flatten(status_docs).withColumn("day", F.to_date("fetched_at"))
+    return entries.groupBy("station_id", "day").agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        half_up(F.avg("bikes"), 2).alias("mean_bikes"),
+        half_up(F.try_divide(F.count(F.when(F.col("bikes") == 0, F.lit(1))) * F.lit(100.0), F.count("bikes")), 2).alias("empty_pct"),
+    )
+
+
+def run_daily_empty(spark: SparkSession, root: str) -> DataFrame:
+    return daily_empty(tables(spark, root)[0])

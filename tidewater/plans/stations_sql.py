@@ -74,3 +74,12 @@ STATION_LATEST_STATUS_SQL = f"""
 WITH {LATEST_CTE}
 SELECT station_id, bikes, docks, last_reported, fetched_at FROM latest
 """
+
+# Per station and day: snapshots, mean bikes and percent of snapshots with no bike.
+STATION_DAILY_EMPTY_SQL = f"""
+WITH {STATUS_ENTRIES_CTE}
+SELECT station_id, CAST(fetched_at AS DATE) AS day, COUNT(*) AS snapshots,
+       CAST(ROUND(CAST(AVG(bikes) AS DECIMAL(30, 8)), 2) AS DOUBLE) AS mean_bikes,
+       CAST(ROUND(CAST(COUNT(*) FILTER (WHERE bikes = 0) * 100.0::DOUBLE / NULLIF(COUNT(bikes), 0) AS DECIMAL(30, 8)), 2) AS DOUBLE) AS empty_pct
+FROM status_entries GROUP BY 1, 2
+"""

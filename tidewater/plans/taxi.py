@@ -261,6 +261,20 @@ GROUP BY hour(tpep_pickup_datetime)
 """
 
 
+def payment_mix(trips: DataFrame) -> DataFrame:
+    """Per payment type: trips, revenue, mean tip (2 dp) and tips as a percent
+    of fares (2 dp, over trips with a positive fare)."""
+    positive_fare = F.col("fare_amount") > 0
+    tips = money_sum(F.when(positive_fare, F.col("tip_amount")))
+    fares = money_sum(F.when(positive_fare, F.col("fare_amount")))
+    return trips.groupBy("payment_type").agg(
+        F.count(F.lit(1)).alias("trips"),
+        rounded_money_sum("total_amount").alias("revenue"),
+        mean_half_up("tip_amount", 2).alias("mean_tip"),
+        half_up(F.try_divide(tips.cast("double") * F.lit(100.0), fares.cast("double")), 2).alias("tip_pct_of_fare"),
+    )
+
+
 def time_profile(trips: DataFrame) -> DataFrame:
     """Clean trips per weekday (1 = Sunday) and pickup hour: trips, revenue, mean minutes."""
     return (
@@ -545,6 +559,10 @@ def run_top_share(spark: SparkSession, root: str) -> DataFrame:
     return top_share(*_tz(spark, root))
 
 
+def run_payment_mix(spark: SparkSession, root: str) -> DataFrame:
+    return payment_mix(_t(spark, root))
+
+
 def run_time_profile(spark: SparkSession, root: str) -> DataFrame:
     return time_profile(_t(spark, root))
 

@@ -351,3 +351,12 @@ FROM taxi_trips t LEFT JOIN taxi_zones z ON z.locationid = t.pulocationid
 WHERE t.fare_amount > 0
 GROUP BY z.borough
 """
+
+# Per payment type: trips, revenue, mean tip and tips as a percent of positive fares.
+PAYMENT_MIX_SQL = f"""
+SELECT payment_type, COUNT(*) AS trips, {cents("total_amount")} AS revenue, {half("AVG(tip_amount)", 2)} AS mean_tip,
+       {half(
+           "CAST(SUM(CAST(CASE WHEN fare_amount > 0 THEN tip_amount END AS DECIMAL(18, 2))) AS DOUBLE) * 100.0::DOUBLE"
+           " / NULLIF(CAST(SUM(CAST(CASE WHEN fare_amount > 0 THEN fare_amount END AS DECIMAL(18, 2))) AS DOUBLE), 0)", 2)} AS tip_pct_of_fare
+FROM taxi_trips GROUP BY payment_type
+"""
