@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
+from tidewater.workspace import checkpoint_root
 
 
 def aggregate(
@@ -117,7 +118,9 @@ def key_skew(df: DataFrame, keys: Sequence[str], top: int = 5) -> DataFrame:
 
     ``position`` ranks keys by rows descending, ties by the keys ascending.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"))
+    # One row per key, written once: the totals and the top-k both read it.
+    checkpoint_root(df.sparkSession)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips")).checkpoint(eager=True)
     # Two scalars (total rows, number of keys) come back to the Spark driver.
     totals = counts.agg(F.sum("trips").alias("n"), F.count(F.lit(1)).alias("z")).first()
     n, z = int(totals["n"] or 0), int(totals["z"] or 0)

@@ -23,7 +23,7 @@ from tidewater.operators.layout import cached
 from tidewater.operators.relational import lookup
 from tidewater.sources import schemas
 from tidewater.sources.io import load_table, read_csv, read_orc, read_parquet, write_table
-from tidewater.workspace import fresh_dir, path_exists
+from tidewater.workspace import checkpoint_root, fresh_dir, path_exists
 
 KEPT = schemas.PROPERTY_KEPT
 
@@ -196,7 +196,9 @@ def save_modes(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
 
     Reports per step whether the write succeeded and the rows read back after.
     """
-    rows = lab_clean(df).select(*KEPT)
+    checkpoint_root(spark)
+    # Cleaned once; each write below reads the same rows.
+    rows = lab_clean(df).select(*KEPT).checkpoint(eager=True)
     schema = StructType([f for f in CLEAN_SCHEMA.fields if f.name in KEPT])
     report = []
     for i, (label, mode) in enumerate(SAVE_MODE_STEPS, start=1):
