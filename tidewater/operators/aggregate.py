@@ -81,8 +81,9 @@ def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = ()
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
-        for q in quantiles:
-            aggs.append(F.percentile_approx(x, q, accuracy).alias(f"q{int(round(q * 100))}_{i}"))
+        if quantiles:
+            # One sketch per column answers every requested percentage.
+            aggs.append(F.percentile_approx(x, F.array(*[F.lit(q) for q in quantiles]), accuracy).alias(f"q_{i}"))
     row = df.agg(*aggs)
     structs = []
     for i, c in enumerate(cols):
@@ -93,7 +94,7 @@ def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = ()
             F.col(f"sd{i}").alias("stddev"),
             F.col(f"min{i}").alias("min"),
         ]
-        fields += [F.col(f"q{int(round(q * 100))}_{i}").alias(f"p{int(round(q * 100))}") for q in quantiles]
+        fields += [F.col(f"q_{i}")[j].alias(f"p{int(round(q * 100))}") for j, q in enumerate(quantiles)]
         fields.append(F.col(f"max{i}").alias("max"))
         structs.append(F.struct(*fields))
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")
