@@ -94,8 +94,8 @@ def assert_same_rows(df, con, sql: str, rel: float = 1e-9) -> None:
     scols, srows = spark_rows(df)
     dcols, drows = duck_rows(con, sql)
     assert [c.lower() for c in scols] == [c.lower() for c in dcols], (scols, dcols)
-    assert len(srows) == len(drows), f"{len(srows)} rows from Spark, {len(drows)} from the reference"
+    assert len(srows) == len(drows), f"{len(srows)} rows from Spark, {len(drows)} from DuckDB"
     srows.sort(key=_key)
     drows.sort(key=_key)
     for s, d in zip(srows, drows):
-        assert all(_same(a, b, rel) for a, b in zip(s, d)), f"Spark {s} != reference {d}"
+        assert all(_same(a, b, rel) for a, b in zip(s, d)), f"Spark {s} != DuckDB {d}"
