@@ -219,3 +219,21 @@ def test_flatten_records_and_group_shares(spark, tmp_path):
     shares = with_share(spark.createDataFrame([("a", 1.0), ("a", 3.0), ("b", 2.0), (None, 5.0)], "g string, v double"), ["g"], "v")
     got = sorted((r.g or "", r.v, r.group_total, r.share_pct) for r in shares.collect())
     assert got == [("", 5.0, 5.0, 100.0), ("a", 1.0, 4.0, 25.0), ("a", 3.0, 4.0, 75.0), ("b", 2.0, 2.0, 100.0)]
+
+
+def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
+    import numpy as np
+
+    from tidewater.operators.aggregate import exact_quantiles
+
+    rng = random.Random(12)
+    data = [("hot", float(rng.randint(0, 40))) for _ in range(900)] + [("hot", None)] * 30
+    data += [(g, float(rng.randint(0, 9))) for g in ("a", "b") for _ in range(rng.randint(1, 12))] + [("c", 5.0)]
+    df = spark.createDataFrame(data, "g string, v double").repartition(5)
+    lin = {r.g: r for r in exact_quantiles(df, ["g"], "v", {"q1": 0.25, "q3": 0.75}).collect()}
+    low = {r.g: r.m for r in exact_quantiles(df, ["g"], "v", {"m": 0.5}, method="lower").collect()}
+    for g in {d[0] for d in data}:
+        vals = sorted(v for k, v in data if k == g and v is not None)
+        q1, q3 = np.quantile(vals, [0.25, 0.75])
+        assert abs(lin[g].q1 - q1) < 1e-9 and abs(lin[g].q3 - q3) < 1e-9
+        assert low[g] == vals[(len(vals) + 1) // 2 - 1]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
@@ -46,8 +46,8 @@ def distinct_count(df: DataFrame, keys: Sequence[str], col: str, name: str = "di
 def lower_median(col: str) -> Column:
     """Aggregate: the smallest value with at least half the rows at or below it.
 
-    Exact.  Spark keeps a value -> count map per group, merged across tasks, so
-    memory grows with the distinct values of a group, not its rows.
+    Exact, but Spark merges every task's value counts for a group in one task;
+    prefer :func:`exact_quantiles` when a group can be large.
     """
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
 
@@ -57,6 +57,49 @@ def exact_percentile(col: str, p: float) -> Column:
     return F.percentile(F.col(col), F.lit(p))
 
 
+def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[str, float], method: str = "linear") -> DataFrame:
+    """Exact quantiles of ``col`` per key group, computed without gathering a group.
+
+    Rows are counted per (key, value) with an ordinary shuffle, so a hot group
+    is spread over many tasks; only the group's distinct values, with their
+    counts, are then ordered to find the ranks.  ``method="linear"``
+    interpolates between the closest ranks (position ``p * (n - 1)``);
+    ``method="lower"`` returns the smallest value with at least ``p * n`` rows
+    at or below it (the lower median for ``p = 0.5``).  NULLs are ignored;
+    the result has one row per group that has a value, with one column per
+    entry of ``ps``.
+    """
+    counted = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    ranked = counted.select(
+        *keys,
+        F.col(col).alias("_v"),
+        F.sum("_c").over(group.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)).alias("_cum"),
+        F.sum("_c").over(group).alias("_n"),
+    )
+    aggs = [F.first("_n").alias("_n")]
+    for name, p in ps.items():
+        if method == "lower":
+            aggs.append(F.min(F.when(F.col("_cum") >= F.lit(p) * F.col("_n"), F.col("_v"))).alias(name))
+        elif method == "linear":
+            h = F.lit(p) * (F.col("_n") - 1)
+            aggs.append(F.min(F.when(F.col("_cum") > F.floor(h), F.col("_v"))).alias(f"_{name}_lo"))
+            aggs.append(F.min(F.when(F.col("_cum") > F.ceil(h), F.col("_v"))).alias(f"_{name}_hi"))
+            aggs.append(F.first(h - F.floor(h)).alias(f"_{name}_d"))
+        else:
+            raise ValueError(f"unknown method {method!r}")
+    out = ranked.groupBy(*keys).agg(*aggs)
+    if method == "linear":
+        out = out.select(
+            *keys,
+            *[
+                (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_d")).alias(n)
+                for n in ps
+            ],
+        )
+    return out.select(*keys, *ps.keys())
+
+
 def quantile(df: DataFrame, keys: Sequence[str], col: str, p: float = 0.5, accuracy: int = 10_000, name: str = "quantile") -> DataFrame:
     """Approximate ``p``-quantile per key; the answer is a member of the column.
 

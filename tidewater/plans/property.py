@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from tidewater.functions.numeric import half_up
-from tidewater.operators.aggregate import lower_median
+from tidewater.operators.aggregate import exact_quantiles
 from tidewater.operators.clean import Order, Step, dedup, fill_missing, funnel, keep, keep_first
 from tidewater.operators.layout import cached
 from tidewater.operators.relational import lookup
@@ -104,18 +104,27 @@ def per_type_mean(clean_rows: DataFrame) -> DataFrame:
 
 def per_type_median(clean_rows: DataFrame) -> DataFrame:
     """Sales and exact lower median price per m² per property type."""
-    return clean_rows.groupBy("type_local").agg(
-        F.count(F.lit(1)).alias("sales"), lower_median("price_m2").cast("double").alias("median_price_m2")
-    )
+    return lower_medians(clean_rows, ["type_local"])
+
+
+def lower_medians(clean_rows: DataFrame, keys: list) -> DataFrame:
+    """Sales and exact lower median price per m² per key group.
+
+    The median comes from per-price counts, so a group holding most sales is
+    never gathered in one task.
+    """
+    sales = clean_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
+    medians = exact_quantiles(clean_rows, keys, "price_m2", {"median_price_m2": 0.5}, method="lower")
+    # Both sides have one row per group; the medians are joined by key.
+    out = lookup(sales, medians, keys, keys, how="left", null_safe=True, materialize=True)
+    return out.select(*keys, "sales", F.col("median_price_m2").cast("double"))
 
 
 def price_trend(df: DataFrame, area: str = "code_departement") -> DataFrame:
     """Lower median price per m² per area (department by default, or any of the
     kept columns such as ``nom_commune``) and year, with the % change on the
     same area's previous calendar year."""
-    yearly = lab_clean(df).groupBy(area, F.year("date_mutation").alias("year")).agg(
-        F.count(F.lit(1)).alias("sales"), lower_median("price_m2").cast("double").alias("median_price_m2")
-    )
+    yearly = lower_medians(lab_clean(df).withColumn("year", F.year("date_mutation")), [area, "year"])
     prior = yearly.select(
         F.col(area).alias("_area"), (F.col("year") + 1).alias("_next"), F.col("median_price_m2").alias("_prev")
     )

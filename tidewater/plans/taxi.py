@@ -477,14 +477,13 @@ def band_median_fare_per_km(trips: DataFrame, accuracy: int = 10_000) -> DataFra
 def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
     """Clean trips whose fare per km is outside their band's ``k`` x IQR fences.
 
-    Quartiles are exact and interpolated; the three-row fence table is joined
-    back to the trips by band.
+    Quartiles are exact and interpolated, computed from per-value counts so a
+    band holding most trips is never gathered in one task; the fence table
+    (one row per band) is shipped to every task and joined by band.
     """
     cleaned = clean(enrich(trips))
-    quartiles = cleaned.groupBy("distance_band").agg(
-        F.percentile(F.col("fare_per_km"), F.array(F.lit(0.25), F.lit(0.75))).alias("q")
-    )
-    fences = quartiles.select("distance_band", F.col("q")[0].alias("q1"), F.col("q")[1].alias("q3")).select(
+    quartiles = agg.exact_quantiles(cleaned, ["distance_band"], "fare_per_km", {"q1": 0.25, "q3": 0.75})
+    fences = quartiles.select(
         "distance_band",
         (F.col("q1") - F.lit(k) * (F.col("q3") - F.col("q1"))).alias("low_fence"),
         (F.col("q3") + F.lit(k) * (F.col("q3") - F.col("q1"))).alias("high_fence"),
