@@ -237,3 +237,18 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
         q1, q3 = np.quantile(vals, [0.25, 0.75])
         assert abs(lin[g].q1 - q1) < 1e-9 and abs(lin[g].q3 - q3) < 1e-9
         assert low[g] == vals[(len(vals) + 1) // 2 - 1]
+
+
+def test_describe_merges_partial_moments_exactly(spark):
+    rng = random.Random(21)
+    vals = [rng.uniform(-50, 5000) for _ in range(3000)] + [None] * 10
+    df = spark.createDataFrame([(v, None) for v in vals], "x double, empty double").repartition(9)
+    got = {r.column_name: r for r in describe(df, ["x", "empty"], quantiles=(0.5,)).collect()}
+    xs = [v for v in vals if v is not None]
+    mean = sum(xs) / len(xs)
+    sd = (sum((v - mean) ** 2 for v in xs) / (len(xs) - 1)) ** 0.5
+    x = got["x"]
+    assert x.n == len(xs) and abs(x.mean - mean) < 1e-9 * abs(mean) and abs(x.stddev - sd) < 1e-9 * sd
+    assert (x.min, x.max) == (min(xs), max(xs)) and x.p50 in set(xs)
+    e = got["empty"]
+    assert (e.n, e.mean, e.stddev, e.min, e.max, e.p50) == (0, None, None, None, None, None)

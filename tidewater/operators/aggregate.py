@@ -100,44 +100,108 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[st
     return out.select(*keys, *ps.keys())
 
 
-def quantile(df: DataFrame, keys: Sequence[str], col: str, p: float = 0.5, accuracy: int = 10_000, name: str = "quantile") -> DataFrame:
-    """Approximate ``p``-quantile per key; the answer is a member of the column.
+# Items a KLL sketch keeps per level: a rank error of about 0.1 %.
+KLL_K = 2000
 
-    The rank error is at most ``n / accuracy``.
+# Sketch partials merged per group in the second level.
+SKETCH_SALTS = 64
+
+
+def _task_salt(salts: int) -> Column:
+    # One salt per input task: each task sends one partial per group.
+    return F.pmod(F.spark_partition_id(), F.lit(salts))
+
+
+def approx_quantiles(
+    df: DataFrame,
+    keys: Sequence[str],
+    col: str,
+    ps: Mapping[str, float],
+    k: int = KLL_K,
+    salts: int = SKETCH_SALTS,
+    count_name: str | None = None,
+) -> DataFrame:
+    """Approximate quantiles per key group from mergeable KLL sketches.
+
+    Each task sketches its rows; partials are first merged per (group, salt)
+    and then per group, so no task merges more than about ``tasks / salts``
+    or ``salts`` sketches.  Answers are members of the column, with a rank
+    error of about 0.1 % for the default ``k``.  ``count_name`` adds the exact
+    row count of each group.
     """
-    return df.groupBy(*keys).agg(F.percentile_approx(F.col(col), p, accuracy).alias(name))
+    x = F.col(col).cast("double")
+    level1 = df.groupBy(*keys, _task_salt(salts).alias("_salt")).agg(
+        F.kll_sketch_agg_double(F.when(x.isNotNull(), x), k).alias("_s"), F.count(F.lit(1)).alias("_rows")
+    )
+    level2 = level1.groupBy(*keys).agg(F.kll_merge_agg_double("_s", k).alias("_s"), F.sum("_rows").alias("_rows"))
+    q = F.kll_sketch_get_quantile_double("_s", F.array(*[F.lit(p) for p in ps.values()]))
+    out = level2.select(*keys, q.alias("_q"), "_rows")
+    cols = [F.col("_q")[i].alias(name) for i, name in enumerate(ps)]
+    if count_name:
+        cols = [F.col("_rows").cast("long").alias(count_name)] + cols
+    return out.select(*keys, *cols)
+
 
+def quantile(df: DataFrame, keys: Sequence[str], col: str, p: float = 0.5, name: str = "quantile") -> DataFrame:
+    """Approximate ``p``-quantile per key; the answer is a member of the column."""
+    return approx_quantiles(df, keys, col, {name: p})
 
-def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = (), accuracy: int = 10_000) -> DataFrame:
+
+def describe(df: DataFrame, cols: Sequence[str], quantiles: Sequence[float] = (), k: int = KLL_K, salts: int = SKETCH_SALTS) -> DataFrame:
     """Count, mean, sample stddev, min and max per column, as numbers, one row each.
 
-    ``quantiles`` adds approximate percentiles named ``p25`` style.  All columns
-    are profiled in one aggregate and then turned into rows.
+    ``quantiles`` adds approximate percentiles named ``p25`` style.  All
+    columns are profiled in one pass: every task's partial moments and
+    sketches are merged per salt, and the at most ``salts`` partial rows are
+    combined exactly (parallel variance) in a last, bounded step.
     """
-    aggs = []
+    level1_aggs = []
     for i, c in enumerate(cols):
         x = F.col(c).cast("double")
-        aggs += [
+        level1_aggs += [
             F.count(x).alias(f"n{i}"),
-            F.avg(x).alias(f"mean{i}"),
-            F.stddev_samp(x).alias(f"sd{i}"),
+            F.avg(x).alias(f"mu{i}"),
+            (F.var_pop(x) * F.count(x)).alias(f"m2_{i}"),
             F.min(x).alias(f"min{i}"),
             F.max(x).alias(f"max{i}"),
         ]
         if quantiles:
-            # One sketch per column answers every requested percentage.
-            aggs.append(F.percentile_approx(x, F.array(*[F.lit(q) for q in quantiles]), accuracy).alias(f"q_{i}"))
-    row = df.agg(*aggs)
+            level1_aggs.append(F.kll_sketch_agg_double(x, k).alias(f"s{i}"))
+    level1 = df.groupBy(_task_salt(salts).alias("_salt")).agg(*level1_aggs)
+    everything = Window.partitionBy()
+    with_means = level1.select(
+        "*",
+        *[
+            F.try_divide(F.sum(F.col(f"n{i}") * F.col(f"mu{i}")).over(everything), F.sum(f"n{i}").over(everything)).alias(f"mean{i}")
+            for i in range(len(cols))
+        ],
+    )
+    level2_aggs = []
+    for i in range(len(cols)):
+        spread = F.col(f"m2_{i}") + F.col(f"n{i}") * (F.col(f"mu{i}") - F.col(f"mean{i}")) ** 2
+        level2_aggs += [
+            F.sum(f"n{i}").alias(f"n{i}"),
+            F.first(f"mean{i}", ignorenulls=True).alias(f"mean{i}"),
+            F.sum(F.when(F.col(f"n{i}") > 0, spread)).alias(f"m2_{i}"),
+            F.min(f"min{i}").alias(f"min{i}"),
+            F.max(f"max{i}").alias(f"max{i}"),
+        ]
+        if quantiles:
+            level2_aggs.append(F.kll_merge_agg_double(f"s{i}", k).alias(f"s{i}"))
+    row = with_means.agg(*level2_aggs)
     structs = []
     for i, c in enumerate(cols):
+        n = F.coalesce(F.col(f"n{i}"), F.lit(0)).cast("long")
         fields = [
             F.lit(c).alias("column_name"),
-            F.col(f"n{i}").cast("long").alias("n"),
+            n.alias("n"),
             F.col(f"mean{i}").alias("mean"),
-            F.col(f"sd{i}").alias("stddev"),
+            F.when(n >= 2, F.sqrt(F.col(f"m2_{i}") / (n - 1))).alias("stddev"),
             F.col(f"min{i}").alias("min"),
         ]
-        fields += [F.col(f"q_{i}")[j].alias(f"p{int(round(q * 100))}") for j, q in enumerate(quantiles)]
+        if quantiles:
+            qs = F.kll_sketch_get_quantile_double(f"s{i}", F.array(*[F.lit(q) for q in quantiles]))
+            fields += [F.when(n > 0, qs[j]).alias(f"p{int(round(q * 100))}") for j, q in enumerate(quantiles)]
         fields.append(F.col(f"max{i}").alias("max"))
         structs.append(F.struct(*fields))
     return row.select(F.explode(F.array(*structs)).alias("s")).select("s.*")

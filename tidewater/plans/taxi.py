@@ -429,9 +429,9 @@ def describe_trips(trips: DataFrame) -> DataFrame:
     return agg.describe(trips, PROFILE_COLUMNS)
 
 
-def summary_quartiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def summary_quartiles(trips: DataFrame) -> DataFrame:
     """The describe statistics plus approximate 25th, 50th and 75th percentiles."""
-    return agg.describe(trips, PROFILE_COLUMNS, quantiles=(0.25, 0.5, 0.75), accuracy=accuracy)
+    return agg.describe(trips, PROFILE_COLUMNS, quantiles=(0.25, 0.5, 0.75))
 
 
 def longest(trips: DataFrame) -> DataFrame:
@@ -466,12 +466,13 @@ def positive_summary(trips: DataFrame) -> DataFrame:
     )
 
 
-def band_median_fare_per_km(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median fare per km and trip count per distance band of clean trips."""
-    return clean(enrich(trips)).groupBy("distance_band").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.percentile_approx("fare_per_km", 0.5, accuracy).alias("median_fare_per_km"),
-    )
+def band_median_fare_per_km(trips: DataFrame) -> DataFrame:
+    """Approximate median fare per km and trip count per distance band of clean trips.
+
+    Medians come from mergeable sketches merged in two levels, so a band
+    holding most trips is never gathered in one task.
+    """
+    return agg.approx_quantiles(clean(enrich(trips)), ["distance_band"], "fare_per_km", {"median_fare_per_km": 0.5}, count_name="trips")
 
 
 def fare_anomalies(trips: DataFrame, k: float = 1.5) -> DataFrame:
