@@ -114,7 +114,7 @@ def facts(road_crashes: DataFrame, crash_places: DataFrame, crash_vehicles: Data
     """One row per distinct person with vehicle category, crash and road attributes."""
     vehicles = crash_vehicles.select("num_acc", "id_vehicule", "catv").dropDuplicates(["num_acc", "id_vehicule"])
     p = people(crash_people).select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais")
-    out = lookup(p, vehicles, ["num_acc", "id_vehicule"], ["num_acc", "id_vehicule"], how="left")
+    out = lookup(p, vehicles, ["num_acc", "id_vehicule"], ["num_acc", "id_vehicule"], how="left", materialize=True)
     out = lookup(out, road_crashes.select("num_acc", "an", "dep", "atm"), "num_acc", "num_acc", how="left")
     out = lookup(out, road_category(crash_places), "num_acc", "num_acc", how="left", materialize=True)
     return out.select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais", "catv", "an", "dep", "atm", "catr")
@@ -156,9 +156,9 @@ def yearly_change(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame
     killed_people = people(crash_people).where(F.col("grav") == 2).select("num_acc")
     killed = lookup(killed_people, road_crashes.select("num_acc", "an"), "num_acc", "num_acc", how="inner")
     killed = killed.groupBy("an").agg(F.count(F.lit(1)).alias("killed"))
-    out = lookup(per_year, killed.withColumnRenamed("an", "_an"), "an", "_an", how="left")
+    out = lookup(per_year, killed.withColumnRenamed("an", "_an"), "an", "_an", how="left", materialize=True)
     prior = per_year.select((F.col("an") + 1).alias("_next"), F.col("crashes").alias("_prev"))
-    out = lookup(out, prior, "an", "_next", how="left")
+    out = lookup(out, prior, "an", "_next", how="left", materialize=True)
     change = F.col("crashes") - F.col("_prev")
     return out.select(
         "an",
@@ -238,8 +238,8 @@ def yearly_totals(crashes: DataFrame, vehicles: DataFrame, people_rows: DataFram
     p = lookup(dedup(people_rows).select("num_acc", "grav"), keys, "num_acc", "num_acc", how="inner").groupBy("_an").agg(
         F.count(F.lit(1)).alias("people"), F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed")
     )
-    out = lookup(c, v, "an", "_an", how="left")
-    out = lookup(out, p, "an", "_an", how="left")
+    out = lookup(c, v, "an", "_an", how="left", materialize=True)
+    out = lookup(out, p, "an", "_an", how="left", materialize=True)
     return out.select(
         "an",
         "crashes",
