@@ -161,3 +161,20 @@ def test_tiered_recommendations_equal_the_one_pass_list(spark, monkeypatch):
     monkeypatch.setattr(films, "ONE_PASS_CANDIDATES", 0)
     tiered = sorted(map(tuple, films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()))
     assert [r[:3] for r in tiered] == [r[:3] for r in one_pass]
+
+
+def test_recommendations_accept_ids_beyond_32_bits(spark):
+    rng = random.Random(13)
+    base = 10**12
+    rows = []
+    for u in range(1, 31):
+        for i in rng.sample(range(1, 41), 8):
+            # Made-up ratings keyed by very large ids.
+            rows.append((base + u, base * 3 + i, float(rng.randint(1, 10)) / 2, 1_600_000_000 + u))
+    ratings = spark.createDataFrame(rows, "userid long, movieid long, rating double, rated_at long")
+    recs = films.recommend(ratings, k=3, rank=3, seed=5, max_iter=5).collect()
+    rated = {(u, i) for u, i, _, _ in rows}
+    films_seen = {i for _, i in rated}
+    assert {r.userid for r in recs} == {u for u, _ in rated}
+    assert all(r.movieid in films_seen and (r.userid, r.movieid) not in rated for r in recs)
+    assert all(sum(1 for r in recs if r.userid == u) == 3 for u in {u for u, _ in rated})

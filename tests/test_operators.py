@@ -252,3 +252,12 @@ def test_describe_merges_partial_moments_exactly(spark):
     assert (x.min, x.max) == (min(xs), max(xs)) and x.p50 in set(xs)
     e = got["empty"]
     assert (e.n, e.mean, e.stddev, e.min, e.max, e.p50) == (0, None, None, None, None, None)
+
+
+def test_size_check_bounds_rows_and_bytes(spark):
+    from tidewater.operators.relational import is_small
+
+    dim = spark.range(100).select(F.col("id"), F.repeat(F.lit("x"), 1000).alias("wide"))
+    assert is_small(dim, max_rows=100)
+    assert not is_small(dim, max_rows=99)
+    assert not is_small(dim, max_rows=1000, max_bytes=50_000)

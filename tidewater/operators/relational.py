@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 
 from tidewater.workspace import checkpoint_root
 
-# Largest dimension we ship whole to every task, in rows.
+# Largest dimension we ship whole to every task, in rows and in bytes of its
+# rows written as JSON text.
 DEFAULT_BROADCAST_ROWS = 200_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def _as_list(k: str | Sequence[str]) -> list[str]:
     return [k] if isinstance(k, str) else list(k)
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows totalling at most ``max_bytes``.
+
+    Reads at most ``max_rows + 1`` rows, so the check costs little even when
+    the answer is no.  Bytes are measured as the rows' JSON text.
+    """
+    if not df.columns:
+        return df.limit(max_rows + 1).count() <= max_rows
+    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
+    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
+    return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
 
 
 def _renamed(dim: DataFrame, rkeys: list[str]) -> tuple[DataFrame, list[str]]:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numeric import half_up
 from tidewater.functions.temporal import epoch_to_wall_clock
 from tidewater.operators.ml import fit_als
-from tidewater.operators.ordering import top_k
+from tidewater.operators.ordering import top_k, with_position
 from tidewater.operators.relational import lookup
 from tidewater.operators.windows import top_n
 from tidewater.sources import schemas
@@ -117,6 +117,7 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, m
     checkpoint_root(ratings.sparkSession)
     # Written once: the fit, the tiers and the rated-film exclusion all read it.
     current = current_ratings(ratings).select("userid", "movieid", "rating").checkpoint(eager=True)
+    current, user_ids, film_ids = _int_ids(current)
     model = fit_als(current, "userid", "movieid", "rating", rank=rank, seed=seed, max_iter=max_iter)
     tiers = _history_tiers(current)
     stats = tiers.groupBy("tier").agg(F.max("n").alias("widest"), F.count(F.lit(1)).alias("users")).collect()
@@ -142,9 +143,40 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, m
     )
     unrated = flat.join(current.select("userid", "movieid"), ["userid", "movieid"], "left_anti")
     best = top_n(unrated, ["userid"], [F.desc("score"), F.asc("movieid")], k)
+    best = _original_ids(best, "userid", user_ids)
+    best = _original_ids(best, "movieid", film_ids)
     return best.select("userid", F.col("position").cast("int"), "movieid", "score")
 
 
+INT_MAX = 2**31 - 1
+
+
+def _int_ids(current: DataFrame) -> tuple[DataFrame, DataFrame | None, DataFrame | None]:
+    """ALS needs 32-bit ids: ids outside that range are replaced by dense
+    positions, with the mapping kept to translate the results back."""
+    bounds = current.agg(F.min("userid"), F.max("userid"), F.min("movieid"), F.max("movieid")).first()
+    maps = []
+    for i, col in enumerate(("userid", "movieid")):
+        lo, hi = bounds[2 * i], bounds[2 * i + 1]
+        if lo is None or (lo >= 0 and hi <= INT_MAX):
+            maps.append(None)
+            continue
+        ids = with_position(current.select(col).distinct(), [F.col(col)], "_dense", spread_ties=False)
+        mapping = ids.select(F.col(col).alias("_orig"), (F.col("_dense") - 1).alias("_dense"))
+        current = current.join(mapping, current[col] == mapping["_orig"]).drop(col, "_orig").withColumnRenamed("_dense", col)
+        maps.append(mapping)
+    if any(m is not None for m in maps):
+        current = current.checkpoint(eager=True)
+    return current, maps[0], maps[1]
+
+
+def _original_ids(df: DataFrame, col: str, mapping: DataFrame | None) -> DataFrame:
+    if mapping is None:
+        return df
+    back = df.join(mapping, df[col] == mapping["_dense"]).drop(col, "_dense")
+    return back.withColumnRenamed("_orig", col)
+
+
 # --------------------------------------------------------------------------
 # Medallion: CSV -> silver current ratings by year -> gold
 # --------------------------------------------------------------------------
