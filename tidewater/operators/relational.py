@@ -1,8 +1,9 @@
 """Joins: size-checked broadcast lookups, forced strategies, anti joins, salting.
 
 A broadcast ships one side whole to every task.  That is only safe when the
-side is proven small, so :func:`lookup` counts at most ``max_rows + 1`` rows
-of it first (a bounded job) and falls back to a shuffled join beyond that.
+side is proven small, so :func:`lookup` first reads at most ``max_rows + 1``
+rows of it, counting rows and bytes (a bounded job), and falls back to a
+shuffled join beyond that.
 """
 
 from __future__ import annotations
@@ -124,8 +125,11 @@ def hot_keys(df: DataFrame, key: str, min_share: float) -> list:
     At most ``1 / min_share`` values can qualify, so the list brought back to
     the Spark driver is bounded whatever the data size.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    grand = df.select(F.count(F.lit(1)).alias("t")).first()["t"]
+    checkpoint_root(df.sparkSession)
+    # One pass over the facts: the per-key counts are written once and both
+    # the grand total and the hot keys are read from them.
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+    grand = counts.agg(F.sum("n").alias("t")).first()["t"]
     if not grand:
         return []
     limit = int(1 / min_share) + 1
