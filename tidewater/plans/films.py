@@ -53,17 +53,24 @@ def genres(titles: DataFrame) -> DataFrame:
     return exploded.where(F.col("genre") != "")
 
 
-def top_rated(ratings: DataFrame, titles: DataFrame, min_votes: int = 30, k: int = 10) -> DataFrame:
-    """The ``k`` best mean ratings among films with at least ``min_votes`` votes, with titles."""
-    films = with_mean(film_totals(current_ratings(ratings))).where(F.col("votes") >= min_votes)
+def _current(ratings: DataFrame, already_current: bool) -> DataFrame:
+    return ratings if already_current else current_ratings(ratings)
+
+
+def top_rated(ratings: DataFrame, titles: DataFrame, min_votes: int = 30, k: int = 10, already_current: bool = False) -> DataFrame:
+    """The ``k`` best mean ratings among films with at least ``min_votes`` votes, with titles.
+
+    ``already_current`` skips picking current ratings when the input holds them.
+    """
+    films = with_mean(film_totals(_current(ratings, already_current))).where(F.col("votes") >= min_votes)
     best = top_k(films, [F.desc("mean_rating"), F.desc("votes"), F.asc("movieid")], k)
     named = lookup(best, titles.select("movieid", "title"), "movieid", "movieid", how="left")
     return named.select("position", "movieid", "title", "votes", "mean_rating")
 
 
-def genre_popularity(ratings: DataFrame, titles: DataFrame) -> DataFrame:
+def genre_popularity(ratings: DataFrame, titles: DataFrame, already_current: bool = False) -> DataFrame:
     """Votes, distinct rated films and mean rating per genre (titled films only)."""
-    per_film = film_totals(current_ratings(ratings))
+    per_film = film_totals(_current(ratings, already_current))
     per_genre = lookup(per_film, genres(titles), "movieid", "movieid", how="inner", keep_dim_key=False)
     return per_genre.groupBy("genre").agg(
         F.sum("votes").cast("long").alias("votes"),
@@ -72,9 +79,9 @@ def genre_popularity(ratings: DataFrame, titles: DataFrame) -> DataFrame:
     )
 
 
-def user_activity(ratings: DataFrame) -> DataFrame:
+def user_activity(ratings: DataFrame, already_current: bool = False) -> DataFrame:
     """Per user: current ratings, their mean (2 dp), and first and last rating times."""
-    return current_ratings(ratings).groupBy("userid").agg(
+    return _current(ratings, already_current).groupBy("userid").agg(
         F.count(F.lit(1)).alias("ratings"),
         half_up(F.avg("rating"), 2).alias("mean_rating"),
         F.min("rated_at").alias("first_rated"),
@@ -212,9 +219,9 @@ def run_medallion(spark: SparkSession, ratings_csv: str, titles_csv: str, root:
     films = read_parquet(spark, f"{root.rstrip('/')}/silver/titles")
     current = back.select("userid", "movieid", "rating", "rated_at")
     gold = {
-        "top_rated": top_rated(current, films),
-        "genre_popularity": genre_popularity(current, films),
-        "user_activity": user_activity(current),
+        "top_rated": top_rated(current, films, already_current=True),
+        "genre_popularity": genre_popularity(current, films, already_current=True),
+        "user_activity": user_activity(current, already_current=True),
     }
     write_results(gold, f"{root.rstrip('/')}/gold")
     return yearly_totals(back).select(F.col("year").cast("int"), "ratings", "users", "films")

@@ -669,7 +669,8 @@ def run_medallion(spark: SparkSession, raw_trips: str, zones_csv: str, root: str
     zones = read_csv(spark, zones_csv)
     write_table(silver_trips(raw), f"{base}/silver/trips", "parquet", partition_by=["pickup_month"])
     silver = read_parquet(spark, f"{base}/silver/trips")
-    per_zone = zone_table(silver, zones)
+    # One row per zone, computed once for the zone and borough summaries.
+    per_zone = zone_table(silver, zones).checkpoint(eager=True)
     boroughs = per_zone.groupBy("borough").agg(
         F.sum("trips").cast("long").alias("trips"), F.sum("revenue").alias("revenue")
     ).select("borough", "trips", half_up("revenue", 2).alias("revenue"))
