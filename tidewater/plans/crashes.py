@@ -128,9 +128,13 @@ def people_orphans(crash_people: DataFrame, crash_vehicles: DataFrame) -> DataFr
     )
 
 
-def severity_by_weather(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame:
-    """People per (weather, severity) and each cell's % of its weather total."""
-    p = lookup(people(crash_people).select("num_acc", "grav"), road_crashes.select("num_acc", "atm"), "num_acc", "num_acc")
+def severity_by_weather(road_crashes: DataFrame, crash_people: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """People per (weather, severity) and each cell's % of its weather total.
+
+    ``deduplicated`` skips removing exact repeats when the input has none.
+    """
+    distinct_people = crash_people if deduplicated else people(crash_people)
+    p = lookup(distinct_people.select("num_acc", "grav"), road_crashes.select("num_acc", "atm"), "num_acc", "num_acc")
     cells = p.groupBy("atm", "grav").agg(F.count(F.lit(1)).alias("people"))
     shared = with_group_total(cells, ["atm"], F.col("people"), "_atm_total")
     return shared.select(
@@ -230,12 +234,13 @@ def crash_year(num_acc: Column) -> Column:
     return F.substring(num_acc.cast("string"), 1, 4).cast("int")
 
 
-def yearly_totals(crashes: DataFrame, vehicles: DataFrame, people_rows: DataFrame) -> DataFrame:
+def yearly_totals(crashes: DataFrame, vehicles: DataFrame, people_rows: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Per crash year: crashes, linked vehicle rows, linked distinct people and people killed."""
     c = crashes.groupBy("an").agg(F.count(F.lit(1)).alias("crashes"))
     keys = crashes.select("num_acc", F.col("an").alias("_an"))
     v = lookup(vehicles.select("num_acc"), keys, "num_acc", "num_acc", how="inner").groupBy("_an").agg(F.count(F.lit(1)).alias("vehicles"))
-    p = lookup(dedup(people_rows).select("num_acc", "grav"), keys, "num_acc", "num_acc", how="inner").groupBy("_an").agg(
+    distinct_people = people_rows if deduplicated else dedup(people_rows)
+    p = lookup(distinct_people.select("num_acc", "grav"), keys, "num_acc", "num_acc", how="inner").groupBy("_an").agg(
         F.count(F.lit(1)).alias("people"), F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed")
     )
     out = lookup(c, v, "an", "_an", how="left", materialize=True)
@@ -265,8 +270,8 @@ def run_medallion(spark: SparkSession, sources: Mapping[str, str], root: str, en
         write_table(layer, f"{silver}/{name}", "parquet", partition_by=["year"])
     s = {name: read_parquet(spark, f"{silver}/{name}").drop("year") for name in CSV_SCHEMAS}
     gold = {
-        "yearly_totals": yearly_totals(s["road_crashes"], s["crash_vehicles"], s["crash_people"]),
-        "severity_by_weather": severity_by_weather(s["road_crashes"], s["crash_people"]),
+        "yearly_totals": yearly_totals(s["road_crashes"], s["crash_vehicles"], s["crash_people"], deduplicated=True),
+        "severity_by_weather": severity_by_weather(s["road_crashes"], s["crash_people"], deduplicated=True),
         "department_rank": department_rank(s["road_crashes"]),
     }
     paths = write_results(gold, f"{root.rstrip('/')}/gold")
