@@ -446,21 +446,27 @@ def longest(trips: DataFrame) -> DataFrame:
     )
 
 
-def positive_summary(trips: DataFrame) -> DataFrame:
+def positive_summary(trips: DataFrame, cache: bool = True) -> DataFrame:
     """Count, mean minutes and mean fare per km of positive trips from one cached table.
 
     The enriched table is computed once, cached, read by three aggregates and
-    released.  Each aggregate returns one number to the Spark driver.
+    released (``cache=False`` recomputes it for each).  Each aggregate returns
+    one number to the Spark driver.
     """
     spark = trips.sparkSession
     enriched = positive(trips).select(
         minutes_between(PICKUP, DROPOFF, None).alias("minutes"),
         half_up(F.col("fare_amount") / (F.col("trip_distance") * F.lit(1.60934)), 2).alias("fare_per_km"),
     )
-    with cached(enriched) as t:
-        n = t.count()
-        mean_minutes = t.agg(F.avg("minutes")).first()[0]
-        mean_fare = t.agg(F.avg("fare_per_km")).first()[0]
+    if cache:
+        with cached(enriched) as t:
+            n = t.count()
+            mean_minutes = t.agg(F.avg("minutes")).first()[0]
+            mean_fare = t.agg(F.avg("fare_per_km")).first()[0]
+    else:
+        n = enriched.count()
+        mean_minutes = enriched.agg(F.avg("minutes")).first()[0]
+        mean_fare = enriched.agg(F.avg("fare_per_km")).first()[0]
     return spark.createDataFrame(
         [(n, mean_minutes, mean_fare)], "trips long, mean_minutes double, mean_fare_per_km double"
     )
