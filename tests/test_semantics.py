@@ -87,3 +87,8 @@ def test_borough_counts_do_not_depend_on_the_join_strategy(spark, sf01):
         sorted(map(tuple, taxi.borough_counts(trips, zones, s).collect()), key=str) for s in ("broadcast", "merge")
     ] + [sorted(map(tuple, taxi.borough_counts_row_join(trips, zones, s).collect()), key=str) for s in ("broadcast", "merge", "salted")]
     assert all(r == results[0] for r in results)
+
+
+def test_cached_and_uncached_summaries_agree(spark, sf01):
+    trips = load_table(spark, sf01, "taxi_trips")
+    assert taxi.positive_summary(trips, cache=True).collect() == taxi.positive_summary(trips, cache=False).collect()
