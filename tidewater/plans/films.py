@@ -206,8 +206,9 @@ def yearly_totals(silver: DataFrame) -> DataFrame:
 def run_medallion(spark: SparkSession, ratings_csv: str, titles_csv: str, root: str) -> DataFrame:
     """Rating and title CSVs to a silver layer of current ratings by year, then gold.
 
-    Gold: top rated films, genre popularity and user activity, one small file
-    set each; the yearly totals are returned, read back from silver.
+    Gold: top rated films and genre popularity as one small file each, user
+    activity as a file set sized by adaptive execution; the yearly totals are
+    returned, read back from silver.
     """
     ratings = read_csv(spark, ratings_csv, schemas.FILM_RATINGS)
     titles = read_csv(spark, titles_csv, schemas.FILM_TITLES)
@@ -223,7 +224,8 @@ def run_medallion(spark: SparkSession, ratings_csv: str, titles_csv: str, root:
         "genre_popularity": genre_popularity(current, films, already_current=True),
         "user_activity": user_activity(current, already_current=True),
     }
-    write_results(gold, f"{root.rstrip('/')}/gold")
+    # One row per user grows with the data; the other results are bounded.
+    write_results(gold, f"{root.rstrip('/')}/gold", large=["user_activity"])
     return yearly_totals(back).select(F.col("year").cast("int"), "ratings", "users", "films")
 
 

@@ -180,15 +180,23 @@ def write_table(
         raise ValueError(f"unknown format {fmt!r}")
 
 
-def write_results(results: Mapping[str, DataFrame], root: str, fmt: str = "parquet", mode: str = "errorifexists") -> dict[str, str]:
-    """Write each small named result as one file under ``root/<name>``.
-
-    Only for bounded results (aggregates, top-k): ``coalesce(1)`` funnels the
-    whole result through one task.  Returns the path of each result.
+def write_results(
+    results: Mapping[str, DataFrame],
+    root: str,
+    fmt: str = "parquet",
+    mode: str = "errorifexists",
+    large: Sequence[str] = (),
+) -> dict[str, str]:
+    """Write each named result under ``root/<name>``; returns each path.
+
+    Bounded results (aggregates per zone, top-k lists) are written as one
+    file through ``coalesce(1)``.  Results named in ``large`` grow with the
+    data (one row per user, say) and keep their partitions, which adaptive
+    execution sizes, instead of passing through one task.
     """
     paths = {}
     for name, df in results.items():
         path = f"{root.rstrip('/')}/{name}"
-        write_table(df.coalesce(1), path, fmt, mode=mode)
+        write_table(df if name in large else df.coalesce(1), path, fmt, mode=mode)
         paths[name] = path
     return paths
