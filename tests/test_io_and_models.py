@@ -178,3 +178,16 @@ def test_recommendations_accept_ids_beyond_32_bits(spark):
     assert {r.userid for r in recs} == {u for u, _ in rated}
     assert all(r.movieid in films_seen and (r.userid, r.movieid) not in rated for r in recs)
     assert all(sum(1 for r in recs if r.userid == u) == 3 for u in {u for u, _ in rated})
+
+
+def test_titles_with_commas_and_quotes_survive_csv(spark):
+    from tidewater.sources import schemas
+
+    # Made-up titles with the awkward characters real catalogues contain.
+    rows = [(1, '"Frozen Mirror" (2023)', "Drama"), (2, "Lantern, The (1969)", "Crime|Drama"), (3, 'Say "Hi", Again', "(no genres listed)"),
+            (4, "Back\\slash ", "Comedy"), (5, "Ünïcode 東京", "IMAX")]
+    df = spark.createDataFrame(rows, schemas.FILM_TITLES)
+    path = _tmp("titles")
+    write_table(df, path, "csv")
+    back = read_csv(spark, path, schemas.FILM_TITLES)
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
