@@ -27,6 +27,7 @@ CASES = {
     "property_median_price": (property.run_median_price, property_sql.PROPERTY_MEDIAN_PRICE_SQL),
     "property_cleaning_funnel": (property.run_cleaning_funnel, property_sql.PROPERTY_CLEANING_FUNNEL_SQL),
     "property_price_trend": (property.run_price_trend, property_sql.PROPERTY_PRICE_TREND_SQL),
+    "property_commune_trend": (property.run_commune_trend, property_sql.PROPERTY_COMMUNE_TREND_SQL),
     "property_one_per_mutation": (property.run_one_per_mutation, property_sql.PROPERTY_ONE_PER_MUTATION_SQL),
     "property_fill_defaults": (property.run_fill_defaults, property_sql.PROPERTY_FILL_DEFAULTS_SQL),
     "property_orc_roundtrip": (property.run_orc_roundtrip, property_sql.PROPERTY_LAB_ROWS_SQL),

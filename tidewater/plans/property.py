@@ -120,17 +120,35 @@ def lower_medians(clean_rows: DataFrame, keys: list) -> DataFrame:
     return out.select(*keys, "sales", F.col("median_price_m2").cast("double"))
 
 
-def price_trend(df: DataFrame, area: str = "code_departement") -> DataFrame:
-    """Lower median price per m² per area (department by default, or any of the
-    kept columns such as ``nom_commune``) and year, with the % change on the
-    same area's previous calendar year."""
-    yearly = lower_medians(lab_clean(df).withColumn("year", F.year("date_mutation")), [area, "year"])
+def price_trend(df: DataFrame, area: str | list = "code_departement") -> DataFrame:
+    """Lower median price per m² per area and year, with the % change on the
+    same area's previous calendar year.
+
+    ``area`` is one column (the department by default) or several, such as
+    the department and a commune name.
+    """
+    keys = [area] if isinstance(area, str) else list(area)
+    return _trend(lab_clean(df), keys)
+
+
+def _trend(rows: DataFrame, keys: list) -> DataFrame:
+    yearly = lower_medians(rows.withColumn("year", F.year("date_mutation")), keys + ["year"])
     prior = yearly.select(
-        F.col(area).alias("_area"), (F.col("year") + 1).alias("_next"), F.col("median_price_m2").alias("_prev")
+        *[F.col(k).alias(f"_a{i}") for i, k in enumerate(keys)],
+        (F.col("year") + 1).alias("_next"),
+        F.col("median_price_m2").alias("_prev"),
     )
-    out = lookup(yearly, prior, [area, "year"], ["_area", "_next"], how="left", materialize=True)
+    out = lookup(yearly, prior, keys + ["year"], [f"_a{i}" for i in range(len(keys))] + ["_next"], how="left", null_safe=True, materialize=True)
     change = F.try_divide((F.col("median_price_m2") - F.col("_prev")) * F.lit(100.0), F.col("_prev"))
-    return out.select(area, "year", "sales", "median_price_m2", half_up(change, 1).alias("change_pct"))
+    return out.select(*keys, "year", "sales", "median_price_m2", half_up(change, 1).alias("change_pct"))
+
+
+def commune_trend(df: DataFrame) -> DataFrame:
+    """The price trend per commune: department code and the commune name
+    trimmed and upper-cased, since the same commune is spelt with padding or
+    in capitals."""
+    rows = lab_clean(df).withColumn("commune", F.upper(F.trim(F.col("nom_commune"))))
+    return _trend(rows, ["code_departement", "commune"])
 
 
 def one_per_mutation(df: DataFrame) -> DataFrame:
@@ -278,6 +296,10 @@ def run_price_trend(spark: SparkSession, root: str) -> DataFrame:
     return price_trend(mutations(spark, root))
 
 
+def run_commune_trend(spark: SparkSession, root: str) -> DataFrame:
+    return commune_trend(mutations(spark, root))
+
+
 def run_one_per_mutation(spark: SparkSession, root: str) -> DataFrame:
     return one_per_mutation(mutations(spark, root))
 

@@ -105,3 +105,17 @@ SELECT CAST(s.step_no AS INT) AS step_no, s.mode, s.succeeded, CAST(s.k * n.c AS
 FROM (VALUES (1, 'error', TRUE, 1), (2, 'ignore', TRUE, 1), (3, 'append', TRUE, 2), (4, 'overwrite', TRUE, 1), (5, 'error', FALSE, 1))
      AS s(step_no, mode, succeeded, k), n
 """
+
+# Lower median price per m² per department, commune (trimmed, upper-cased) and
+# year, with the change on the previous year.
+PROPERTY_COMMUNE_TREND_SQL = f"""
+WITH {LAB_CTE},
+y AS (
+    SELECT code_departement, upper(trim(nom_commune)) AS commune, CAST(year(date_mutation) AS INT) AS year, COUNT(*) AS sales,
+           CAST(quantile_disc(price_m2, 0.5) AS DOUBLE) AS median_price_m2
+    FROM lab GROUP BY 1, 2, 3
+)
+SELECT a.code_departement, a.commune, a.year, a.sales, a.median_price_m2,
+       {half("(a.median_price_m2 - b.median_price_m2) * 100.0::DOUBLE / b.median_price_m2", 1)} AS change_pct
+FROM y a LEFT JOIN y b ON b.code_departement = a.code_departement AND b.commune = a.commune AND b.year = a.year - 1
+"""
