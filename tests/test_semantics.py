@@ -92,3 +92,13 @@ def test_borough_counts_do_not_depend_on_the_join_strategy(spark, sf01):
 def test_cached_and_uncached_summaries_agree(spark, sf01):
     trips = load_table(spark, sf01, "taxi_trips")
     assert taxi.positive_summary(trips, cache=True).collect() == taxi.positive_summary(trips, cache=False).collect()
+
+
+def test_command_line_runs_a_report(spark, sf01, tmp_path, capsys):
+    from tidewater.__main__ import main
+
+    assert main(["--list"]) == 0
+    assert "zone_tips" in capsys.readouterr().out
+    out = str(tmp_path / "zone_tips")
+    assert main(["taxi", "zone_tips", sf01, out]) == 0
+    assert spark.read.parquet(out).count() == taxi.run_zone_tips(spark, sf01).count()
