@@ -9,6 +9,7 @@ from tidewater.sources.io import load_table
 
 CASES = {
     "enriched": (taxi.run_enriched, ref.ENRICHED_TRIPS_SQL),
+    "zone_revenue": (taxi.run_zone_revenue, ref.ZONE_REVENUE_TOP10_SQL),
     "zone_tips": (taxi.run_zone_tips, ref.ZONE_TIPS_TOP10_SQL),
     "borough_revenue": (taxi.run_borough_revenue, ref.BOROUGH_REVENUE_SQL),
     "borough_counts": (taxi.run_borough_counts, ref.BOROUGH_COUNTS_SQL),

@@ -685,7 +685,12 @@ def run_medallion(spark: SparkSession, raw_trips: str, zones_csv: str, root: str
     return read_parquet(spark, paths["zone_summary"])
 
 
-def run_zone_revenue(spark: SparkSession, trips_path: str, zones_csv: str, top: int = 10) -> DataFrame:
+def run_zone_revenue(spark: SparkSession, root: str, top: int = 10) -> DataFrame:
+    """The flagship report from the trip and zone tables of a folder."""
+    return zone_revenue(*_tz(spark, root), top)
+
+
+def zone_revenue_from_files(spark: SparkSession, trips_path: str, zones_csv: str, top: int = 10) -> DataFrame:
     """The flagship report from trip Parquet files and a zone CSV with a header."""
     from tidewater.sources.io import read_csv, read_parquet
 
