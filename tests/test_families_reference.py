@@ -24,6 +24,7 @@ CASES = {
     "tag_tokens": (tags.run_tokens, films_sql.TAG_TOKENS_SQL),
     "tag_vocabulary_size": (tags.run_vocabulary_size, films_sql.TAG_VOCABULARY_SIZE_SQL),
     "tag_word_count": (tags.run_word_count, films_sql.TAG_WORD_COUNT_SQL),
+    "tag_popularity": (tags.run_popularity, films_sql.TAG_POPULARITY_SQL),
     "property_median_price": (property.run_median_price, property_sql.PROPERTY_MEDIAN_PRICE_SQL),
     "property_cleaning_funnel": (property.run_cleaning_funnel, property_sql.PROPERTY_CLEANING_FUNNEL_SQL),
     "property_price_trend": (property.run_price_trend, property_sql.PROPERTY_PRICE_TREND_SQL),

@@ -261,3 +261,13 @@ def test_size_check_bounds_rows_and_bytes(spark):
     assert is_small(dim, max_rows=100)
     assert not is_small(dim, max_rows=99)
     assert not is_small(dim, max_rows=1000, max_bytes=50_000)
+
+
+def test_tag_popularity_normalises_tags(spark):
+    from tidewater.plans.tags import tag_popularity
+
+    # Made-up tags: padding, doubled and no-break spaces, case, two tags in one, an empty one.
+    rows = [(1, 10, " Slow  Burn "), (2, 10, "slow burn"), (2, 10, "slow burn"), (3, 11, "slow burn, twist ending"), (4, 12, ""), (4, 12, " ,")]
+    df = spark.createDataFrame(rows, "userid long, movieid long, tag string")
+    got = {r.tag: (r.taggings, r.films, r.users) for r in tag_popularity(df).collect()}
+    assert got == {"slow burn": (3, 2, 3), "twist ending": (1, 1, 1)}

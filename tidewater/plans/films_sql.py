@@ -89,3 +89,16 @@ counts AS (SELECT word, COUNT(*) AS occurrences FROM tag_words GROUP BY word)
 SELECT CAST(ROW_NUMBER() OVER (ORDER BY occurrences DESC, word) AS INT) AS position, word, occurrences
 FROM counts ORDER BY occurrences DESC, word LIMIT 5
 """
+
+# Per normalised tag (comma-separated parts, no-break spaces as spaces, runs
+# of spaces collapsed, trimmed, lower case): distinct taggings, films, users.
+TAG_POPULARITY_SQL = """
+WITH parts AS (
+    SELECT userid, movieid, unnest(string_split(tag, ',')) AS raw FROM film_tags
+),
+norm AS (
+    SELECT DISTINCT userid, movieid, lower(trim(regexp_replace(replace(raw, chr(160), ' '), ' +', ' ', 'g'))) AS tag FROM parts
+)
+SELECT tag, COUNT(*) AS taggings, COUNT(DISTINCT movieid) AS films, COUNT(DISTINCT userid) AS users
+FROM norm WHERE tag <> '' GROUP BY tag
+"""

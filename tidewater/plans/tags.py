@@ -43,3 +43,29 @@ def run_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:
 
 def run_tokens(spark: SparkSession, root: str) -> DataFrame:
     return tag_tokens(tags(spark, root))
+
+
+def normalise_tag(c: F.Column) -> F.Column:
+    """A tag as people mean it: no-break spaces as spaces, runs of spaces as
+    one, no padding, lower case."""
+    spaced = F.regexp_replace(F.regexp_replace(c, "\u00a0", " "), " +", " ")
+    return F.lower(F.trim(spaced))
+
+
+def tag_popularity(film_tags: DataFrame) -> DataFrame:
+    """Per normalised tag: distinct taggings (user, film), films and users.
+
+    A tag text holding two tags separated by a comma counts as both; empty
+    tags are left out, and an exact repeat of a tagging counts once.
+    """
+    pieces = film_tags.select("userid", "movieid", F.explode(F.split(F.col("tag"), ",", -1)).alias("raw"))
+    tagged = pieces.select("userid", "movieid", normalise_tag(F.col("raw")).alias("tag")).where(F.col("tag") != "")
+    return tagged.dropDuplicates().groupBy("tag").agg(
+        F.count(F.lit(1)).alias("taggings"),
+        F.count_distinct("movieid").alias("films"),
+        F.count_distinct("userid").alias("users"),
+    )
+
+
+def run_popularity(spark: SparkSession, root: str) -> DataFrame:
+    return tag_popularity(tags(spark, root))
