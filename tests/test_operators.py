@@ -149,7 +149,7 @@ def test_orphans_keep_rows_without_a_match(spark):
 
 def test_words_keep_empty_pieces_and_exact_text(spark):
     # Made-up tags with leading, trailing and doubled spaces, an empty tag and a no-break space.
-    tags = [(" slow burn ",), ("slow  burn",), ("",), ("Slow burn",), ("slow",)]
+    tags = [(" slow burn ",), ("slow  burn",), ("",), ("Slow\u00a0burn",), ("slow",)]
     df = spark.createDataFrame(tags, "tag string")
     got = [(r.pos, r.word) for r in words(df, "tag", []).collect()]
     expected = [(i, w) for (t,) in tags for i, w in enumerate(t.split(" "))]
@@ -267,7 +267,7 @@ def test_tag_popularity_normalises_tags(spark):
     from tidewater.plans.tags import tag_popularity
 
     # Made-up tags: padding, doubled and no-break spaces, case, two tags in one, an empty one.
-    rows = [(1, 10, " Slow  Burn "), (2, 10, "slow burn"), (2, 10, "slow burn"), (3, 11, "slow burn, twist ending"), (4, 12, ""), (4, 12, " ,")]
+    rows = [(1, 10, " Slow  Burn "), (2, 10, "slow\u00a0burn"), (2, 10, "slow burn"), (3, 11, "slow burn, twist ending"), (4, 12, ""), (4, 12, " ,")]
     df = spark.createDataFrame(rows, "userid long, movieid long, tag string")
     got = {r.tag: (r.taggings, r.films, r.users) for r in tag_popularity(df).collect()}
     assert got == {"slow burn": (3, 2, 3), "twist ending": (1, 1, 1)}
