@@ -16,6 +16,9 @@ role:
 
 Everything is lazy until a sink or an explicit action; nothing is collected to
 the Spark driver except bounded, aggregated values.
+
+``python -m tidewater --list`` lists the reports; ``python -m tidewater
+<module> <report> <tables> <output>`` runs one and writes it as Parquet.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
