@@ -1,6 +1,8 @@
 """Round trips through files and a database, save modes, upserts and models."""
 
+import pytest
 import datetime as dt
+import csv
 import os
 import random
 import tempfile
@@ -71,6 +73,32 @@ def test_upsert_rewrites_only_touched_partitions(spark):
     assert read_parquet(spark, path).where("d = '75'").count() == 0
 
 
+def test_upsert_handles_null_and_awkward_partitions(spark):
+    # Made-up layer: keys in a partition without a value and in one whose name needs escaping.
+    schema = "k int, d string, v int"
+    path = _tmp("layer")
+    write_table(spark.createDataFrame([(1, "B/1", 1), (2, None, 2), (3, None, 3), (4, "A", 4)], schema), path, "parquet", partition_by=["d"])
+    changes = spark.createDataFrame([(2, None, 20), (1, "A", 10)], schema)
+    out = property.upsert(spark, path, changes, ["k"], "d", _tmp("staging"))
+    assert sorted(map(tuple, out.collect())) == [(1, "A", 10), (2, None, 20), (3, None, 3), (4, "A", 4)]
+    with pytest.raises(ValueError):
+        property.upsert(spark, path, changes.union(changes), ["k"], "d", _tmp("staging"))
+
+
+def test_csv_quotes_follow_the_common_form(spark):
+    path = _tmp("quotes")
+    os.makedirs(path)
+    with open(os.path.join(path, "a.csv"), "w") as f:
+        f.write('id,title\n1,"Made ""Up"" Film, The (1999)"\n')
+    rows = read_csv(spark, path)
+    assert rows.first().title == 'Made "Up" Film, The (1999)'
+    copy = os.path.join(_tmp("copies"), "t")
+    write_table(rows, copy, "csv")
+    written = [os.path.join(copy, name) for name in os.listdir(copy) if name.endswith(".csv")]
+    with open(written[0], newline="") as f:
+        assert list(csv.reader(f))[1] == ["1", 'Made "Up" Film, The (1999)']
+
+
 def test_database_read_splits_ranges_and_loses_no_edge_rows(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:8]};create=true"
     props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
@@ -148,7 +176,7 @@ def test_recommendations_follow_the_rules_and_beat_the_mean(spark):
     assert err.model < err.mean
 
 
-def test_tiered_recommendations_equal_the_one_pass_list(spark, monkeypatch):
+def test_every_user_gets_unrated_films_however_long_the_history(spark):
     rng = random.Random(8)
     rows = []
     for u in range(1, 41):
@@ -157,10 +185,9 @@ def test_tiered_recommendations_equal_the_one_pass_list(spark, monkeypatch):
         for i in rng.sample(range(1, 61), n):
             rows.append((u, i, float(rng.randint(1, 10)) / 2, 1_600_000_000 + u * 100 + i))
     ratings = spark.createDataFrame(rows, "userid long, movieid long, rating double, rated_at long")
-    one_pass = sorted(map(tuple, films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()))
-    monkeypatch.setattr(films, "ONE_PASS_CANDIDATES", 0)
-    tiered = sorted(map(tuple, films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()))
-    assert [r[:3] for r in tiered] == [r[:3] for r in one_pass]
+    found = films.recommend(ratings, k=4, rank=3, seed=5, max_iter=5).collect()
+    rated = {r[:2] for r in rows}
+    assert len(found) == 40 * 4 and not any((r.userid, r.movieid) in rated for r in found)
 
 
 def test_recommendations_accept_ids_beyond_32_bits(spark):

@@ -1,5 +1,6 @@
 """Operators on small hand-built frames, checked against brute-force Python."""
 
+import pytest
 import datetime as dt
 import random
 from collections import Counter
@@ -254,13 +255,12 @@ def test_describe_merges_partial_moments_exactly(spark):
     assert (e.n, e.mean, e.stddev, e.min, e.max, e.p50) == (0, None, None, None, None, None)
 
 
-def test_size_check_bounds_rows_and_bytes(spark):
+def test_size_check_bounds_bytes(spark):
     from tidewater.operators.relational import is_small
 
     dim = spark.range(100).select(F.col("id"), F.repeat(F.lit("x"), 1000).alias("wide"))
-    assert is_small(dim, max_rows=100)
-    assert not is_small(dim, max_rows=99)
-    assert not is_small(dim, max_rows=1000, max_bytes=50_000)
+    assert is_small(dim)
+    assert not is_small(dim, max_bytes=10)
 
 
 def test_tag_popularity_normalises_tags(spark):
@@ -271,3 +271,12 @@ def test_tag_popularity_normalises_tags(spark):
     df = spark.createDataFrame(rows, "userid long, movieid long, tag string")
     got = {r.tag: (r.taggings, r.films, r.users) for r in tag_popularity(df).collect()}
     assert got == {"slow burn": (3, 2, 3), "twist ending": (1, 1, 1)}
+
+
+@pytest.mark.parametrize("how", ["right", "full"])
+def test_unmatched_dimension_rows_keep_their_key(spark, how):
+    from tidewater.operators.relational import lookup
+
+    fact = spark.createDataFrame([(1, "x")], "k int, v string")
+    dim = spark.createDataFrame([(1, "a"), (2, "b")], "id int, name string")
+    assert sorted(map(tuple, lookup(fact, dim, "k", "id", how=how).collect())) == [(1, "x", "a"), (2, None, "b")]

@@ -98,6 +98,21 @@ def test_watermark_drops_trips_later_than_the_delay(spark):
     assert (dt.datetime(2024, 1, 5, 9, 0), "North") not in got
 
 
+def test_one_wrong_date_does_not_make_later_trips_late(spark):
+    base = tempfile.mkdtemp(prefix="tidewater-period-")
+    watched = os.path.join(base, "in")
+    start = dt.datetime(2024, 1, 5, 10, 0)
+    _drop(spark, watched, [(start, 1, 1.0), (dt.datetime(2030, 1, 1), 1, 7.0)], 0)
+    for i in range(1, 6):
+        _drop(spark, watched, [(start + dt.timedelta(hours=i), 1, 1.0)], i)
+    out = trip_stream.run_hourly_windows(
+        spark, watched, _zones(spark), f"{base}/out", f"{base}/ckpt", period=("2024-01-01", "2024-02-01")
+    )
+    # Windows from 10:00 to 13:00 are closed; the last two wait for the watermark.
+    assert out.agg({"trips": "sum"}).first()[0] == 4
+    assert spark.read.parquet(f"{base}/out-set-aside").count() == 1
+
+
 def _status_doc(fetched, stations, valid=True):
     # Made-up bike-feed document; counts may be JSON strings.
     import json

@@ -1,9 +1,7 @@
-"""Joins: size-checked broadcast lookups, forced strategies, anti joins, salting.
+"""Joins: lookups, forced strategies, anti joins, salting.
 
-A broadcast ships one side whole to every task.  That is only safe when the
-side is proven small, so :func:`lookup` first reads at most ``max_rows + 1``
-rows of it, counting rows and bytes (a bounded job), and falls back to a
-shuffled join beyond that.
+Spark broadcasts a side whose size it knows to be small and shuffles both
+otherwise, so a plain :func:`lookup` gives no hint and starts no job.
 """
 
 from __future__ import annotations
@@ -15,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tidewater.workspace import checkpoint_root
 
-# Largest dimension we ship whole to every task, in rows and in bytes of its
-# rows written as JSON text.
+# Largest dimension we ship whole to every task: stated rows, or bytes by the plan's statistics.
 DEFAULT_BROADCAST_ROWS = 200_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -25,17 +22,9 @@ def _as_list(k: str | Sequence[str]) -> list[str]:
     return [k] if isinstance(k, str) else list(k)
 
 
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows totalling at most ``max_bytes``.
-
-    Reads at most ``max_rows + 1`` rows, so the check costs little even when
-    the answer is no.  Bytes are measured as the rows' JSON text.
-    """
-    if not df.columns:
-        return df.limit(max_rows + 1).count() <= max_rows
-    size = F.octet_length(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])))
-    probe = df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n"), F.sum(size).alias("b")).first()
-    return probe["n"] <= max_rows and (probe["b"] or 0) <= max_bytes
+def is_small(df: DataFrame, max_bytes: int = DEFAULT_BROADCAST_BYTES) -> bool:
+    """Whether Spark's statistics put ``df`` at no more than ``max_bytes``; starts no job."""
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= max_bytes
 
 
 def _renamed(dim: DataFrame, rkeys: list[str]) -> tuple[DataFrame, list[str]]:
@@ -63,23 +52,17 @@ def lookup(
     keep_dim_key: bool = False,
     null_safe: bool = False,
     bound: int | None = None,
-    materialize: bool = False,
 ) -> DataFrame:
     """Join attributes of ``dim`` onto ``fact`` by key.
 
-    ``bound`` states a row bound the caller has proven (one row per distance
-    band, say); within ``max_broadcast_rows`` it replaces the counting job.
-    ``materialize`` writes a derived ``dim`` (an aggregate of the facts) to
-    the checkpoint folder first, so the size check and the join share one
-    computation of it instead of running it twice.
-
-    ``strategy``: ``auto`` broadcasts ``dim`` when it is proven small and
-    otherwise leaves the choice to Spark (sort-merge with adaptive skew
-    splitting); ``broadcast`` does the same check but salts hot keys when the
-    dimension is too large; ``salted`` always salts hot keys over a shuffle;
-    ``merge`` forces a shuffled sort-merge join.
-    The dimension key columns are dropped unless ``keep_dim_key``; with
-    ``null_safe`` a NULL key matches a NULL key.
+    ``strategy``: ``auto`` leaves the choice to Spark; ``broadcast`` ships ``dim``
+    whole when Spark's statistics prove it small and salts hot keys otherwise;
+    ``salted`` always salts hot keys over a shuffle; ``merge`` forces a shuffled
+    sort-merge join.  ``bound`` states a row bound that the caller has proven
+    (one row per distance band, say); within ``max_broadcast_rows`` the side is
+    broadcast.  The dimension key columns are dropped unless ``keep_dim_key``;
+    right and full joins then give unmatched dimension rows their key in the
+    fact's key column.  With ``null_safe`` a NULL key matches a NULL key.
     """
     lkeys, rkeys = _as_list(fact_key), _as_list(dim_key)
     if strategy not in ("auto", "broadcast", "merge", "salted"):
@@ -88,16 +71,10 @@ def lookup(
         if len(lkeys) != 1 or how not in ("left", "inner") or null_safe:
             raise ValueError("salting needs one key and an inner or left join")
         return salted_join(fact, dim, lkeys[0], rkeys[0], how=how, keep_dim_key=keep_dim_key)
-    if materialize and strategy != "merge":
-        checkpoint_root(dim.sparkSession)
-        dim = dim.checkpoint(eager=True)
-    if strategy == "merge":
-        small = False
-    elif bound is not None and bound <= max_broadcast_rows:
-        small = True
-    else:
-        small = is_small(dim, max_broadcast_rows)
-        if not small and strategy == "broadcast" and len(lkeys) == 1 and how in ("left", "inner") and not null_safe:
+    small = bound is not None and bound <= max_broadcast_rows and strategy != "merge"
+    if strategy == "broadcast" and not small:
+        small = is_small(dim)
+        if not small and len(lkeys) == 1 and how in ("left", "inner") and not null_safe:
             return salted_join(fact, dim, lkeys[0], rkeys[0], how=how, keep_dim_key=keep_dim_key)
     right, tmp = _renamed(dim, rkeys)
     if small:
@@ -107,6 +84,8 @@ def lookup(
     joined = fact.join(right, _condition(fact, lkeys, tmp, null_safe), how)
     if keep_dim_key:
         return joined.withColumnsRenamed(dict(zip(tmp, rkeys)))
+    if how.replace("_", "") in ("right", "rightouter", "full", "outer", "fullouter"):
+        joined = joined.withColumns({a: F.coalesce(F.col(a), F.col(b)) for a, b in zip(lkeys, tmp)})
     return joined.drop(*tmp)
 
 
@@ -114,8 +93,6 @@ def orphans(fact: DataFrame, dim: DataFrame, fact_key: str | Sequence[str], dim_
     """Fact rows whose key has no match in ``dim`` (a left anti join)."""
     lkeys, rkeys = _as_list(fact_key), _as_list(dim_key)
     right, tmp = _renamed(dim.select(*rkeys), rkeys)
-    if is_small(right):
-        right = F.broadcast(right)
     return fact.join(right, _condition(fact, lkeys, tmp), "left_anti")
 
 
@@ -149,7 +126,7 @@ def salted_join(
 ) -> DataFrame:
     """Shuffled equi-join that spreads hot keys over ``buckets`` tasks.
 
-    Rows of a hot key get a random salt in ``[0, buckets)``; the matching
+    Rows of a hot key get a salt in ``[0, buckets)`` from a hash of the row, the same if a task runs again; the matching
     dimension rows are copied once per salt value.  Other keys keep salt 0, so
     the dimension grows by at most ``len(hot) * (buckets - 1)`` rows.  The
     result equals the plain join.  Hot keys are found from the key counts
@@ -160,7 +137,7 @@ def salted_join(
     hot = [h for h in hot if h is not None]
     is_hot_fact = F.col(fact_key).isin(hot) if hot else F.lit(False)
     salted_fact = fact.withColumn(
-        "_salt", F.when(is_hot_fact, F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0))
+        "_salt", F.when(is_hot_fact, F.pmod(F.xxhash64(F.to_json(F.struct(*[F.col(f"`{c}`") for c in fact.columns]))), F.lit(buckets)).cast("int")).otherwise(F.lit(0))
     )
     is_hot_dim = F.col(dim_key).isin(hot) if hot else F.lit(False)
     salted_dim, tmp = _renamed(

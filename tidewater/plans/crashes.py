@@ -54,7 +54,7 @@ def road_category(crash_places: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 _HHMM = r"^([0-9]{1,2}):([0-9]{2})$"
-_DIGITS = r"^([0-9]{1,2})([0-9]{2})$"
+_DIGITS = r"^([0-9]+)([0-9]{2})$"
 
 
 def clock_parts(hrmn: Column) -> tuple[Column, Column]:
@@ -85,7 +85,8 @@ def clock_hour(hrmn: Column) -> Column:
 
 def decimal_comma(c: Column) -> Column:
     """Text with a decimal comma as a double; NULL when unparsable or exactly zero."""
-    v = F.regexp_replace(c, ",", ".").try_cast("double")
+    number = F.when(c.rlike(r"^\s*[+-]?[0-9]+([,.][0-9]+)?\s*$"), c)
+    v = F.regexp_replace(number, ",", ".").try_cast("double")
     return F.when(v != 0, v)
 
 
@@ -114,9 +115,9 @@ def facts(road_crashes: DataFrame, crash_places: DataFrame, crash_vehicles: Data
     """One row per distinct person with vehicle category, crash and road attributes."""
     vehicles = crash_vehicles.select("num_acc", "id_vehicule", "catv").dropDuplicates(["num_acc", "id_vehicule"])
     p = people(crash_people).select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais")
-    out = lookup(p, vehicles, ["num_acc", "id_vehicule"], ["num_acc", "id_vehicule"], how="left", materialize=True)
+    out = lookup(p, vehicles, ["num_acc", "id_vehicule"], ["num_acc", "id_vehicule"], how="left")
     out = lookup(out, road_crashes.select("num_acc", "an", "dep", "atm"), "num_acc", "num_acc", how="left")
-    out = lookup(out, road_category(crash_places), "num_acc", "num_acc", how="left", materialize=True)
+    out = lookup(out, road_category(crash_places), "num_acc", "num_acc", how="left")
     return out.select("id_usager", "num_acc", "id_vehicule", "catu", "grav", "an_nais", "catv", "an", "dep", "atm", "catr")
 
 
@@ -160,9 +161,9 @@ def yearly_change(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame
     killed_people = people(crash_people).where(F.col("grav") == 2).select("num_acc")
     killed = lookup(killed_people, road_crashes.select("num_acc", "an"), "num_acc", "num_acc", how="inner")
     killed = killed.groupBy("an").agg(F.count(F.lit(1)).alias("killed"))
-    out = lookup(per_year, killed.withColumnRenamed("an", "_an"), "an", "_an", how="left", materialize=True)
+    out = lookup(per_year, killed.withColumnRenamed("an", "_an"), "an", "_an", how="left")
     prior = per_year.select((F.col("an") + 1).alias("_next"), F.col("crashes").alias("_prev"))
-    out = lookup(out, prior, "an", "_next", how="left", materialize=True)
+    out = lookup(out, prior, "an", "_next", how="left")
     change = F.col("crashes") - F.col("_prev")
     return out.select(
         "an",
@@ -208,7 +209,7 @@ def user_profiles(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame
 
 def road_severity_crosstab(crash_places: DataFrame, crash_people: DataFrame) -> DataFrame:
     """People per road category (rows) and severity (columns), unknown severities pooled."""
-    p = lookup(people(crash_people).select("num_acc", "grav"), road_category(crash_places), "num_acc", "num_acc", materialize=True)
+    p = lookup(people(crash_people).select("num_acc", "grav"), road_category(crash_places), "num_acc", "num_acc")
     labelled = p.withColumn(
         "severity",
         F.coalesce(*[F.when(F.col("grav") == k, F.lit(v)) for k, v in SEVERITY_LABELS.items()], F.lit("unknown")),
@@ -243,8 +244,8 @@ def yearly_totals(crashes: DataFrame, vehicles: DataFrame, people_rows: DataFram
     p = lookup(distinct_people.select("num_acc", "grav"), keys, "num_acc", "num_acc", how="inner").groupBy("_an").agg(
         F.count(F.lit(1)).alias("people"), F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed")
     )
-    out = lookup(c, v, "an", "_an", how="left", materialize=True)
-    out = lookup(out, p, "an", "_an", how="left", materialize=True)
+    out = lookup(c, v, "an", "_an", how="left")
+    out = lookup(out, p, "an", "_an", how="left")
     return out.select(
         "an",
         "crashes",

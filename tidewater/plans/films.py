@@ -10,6 +10,8 @@ per-genre figure is built from per-film totals, never from exploded ratings.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -106,20 +108,14 @@ def _history_tiers(current: DataFrame, base: int = 4) -> DataFrame:
     return hist.withColumn("tier", tier)
 
 
-# Candidate lists (users x list length) small enough to ask for in one pass.
-ONE_PASS_CANDIDATES = 50_000_000
-
-
 def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, max_iter: int = 10) -> DataFrame:
     """Top ``k`` unrated films for every user from an ALS factorisation.
 
     A user's exact top ``k`` unrated films are among the top ``k + n`` films
     predicted for them, where ``n`` is the number of films they rated.  Users
     are grouped into tiers of similar history length (one row per tier comes
-    back to the Spark driver).  When asking every user for ``k`` plus the
-    longest history is cheap, or tiers would not halve the work, one pass
-    does it; otherwise each tier asks for ``k`` plus its own longest history,
-    so one heavy rater does not inflate the list kept for everybody.
+    back to the Spark driver), and each tier asks for ``k`` plus its own longest
+    history, so one heavy rater does not inflate the list kept for everybody.
     """
     checkpoint_root(ratings.sparkSession)
     # Written once: the fit, the tiers and the rated-film exclusion all read it.
@@ -127,22 +123,10 @@ def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, m
     current, user_ids, film_ids = _int_ids(current)
     model = fit_als(current, "userid", "movieid", "rating", rank=rank, seed=seed, max_iter=max_iter)
     tiers = _history_tiers(current)
-    stats = tiers.groupBy("tier").agg(F.max("n").alias("widest"), F.count(F.lit(1)).alias("users")).collect()
-    longest = max((r["widest"] for r in stats), default=0)
-    one_pass = sum(r["users"] for r in stats) * (k + longest)
-    tiered = sum(r["users"] * (k + r["widest"]) for r in stats)
-    if one_pass <= ONE_PASS_CANDIDATES or 2 * tiered >= one_pass:
-        recs = model.recommendForAllUsers(k + int(longest))
-    else:
-        parts = [
-            model.recommendForUserSubset(
-                tiers.where(F.col("tier") == r["tier"]).select(F.col("userid").cast("int").alias("userid")), k + int(r["widest"])
-            )
-            for r in sorted(stats, key=lambda r: r["tier"])
-        ]
-        recs = parts[0]
-        for p in parts[1:]:
-            recs = recs.unionByName(p)
+    stats = tiers.groupBy("tier").agg(F.max("n").alias("widest")).orderBy("tier").collect()
+    subset = lambda tier: tiers.where(F.col("tier") == tier).select(F.col("userid").cast("int").alias("userid"))
+    parts = [model.recommendForUserSubset(subset(r["tier"]), k + int(r["widest"])) for r in stats]
+    recs = reduce(DataFrame.unionByName, parts) if parts else model.recommendForAllUsers(k)
     flat = recs.select("userid", F.explode("recommendations").alias("r")).select(
         F.col("userid").cast("long").alias("userid"),
         F.col("r.movieid").cast("long").alias("movieid"),

@@ -10,6 +10,8 @@ collapse into one row, as the presets intend.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -116,7 +118,7 @@ def lower_medians(clean_rows: DataFrame, keys: list) -> DataFrame:
     sales = clean_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
     medians = exact_quantiles(clean_rows, keys, "price_m2", {"median_price_m2": 0.5}, method="lower")
     # Both sides have one row per group; the medians are joined by key.
-    out = lookup(sales, medians, keys, keys, how="left", null_safe=True, materialize=True)
+    out = lookup(sales, medians, keys, keys, how="left", null_safe=True)
     return out.select(*keys, "sales", F.col("median_price_m2").cast("double"))
 
 
@@ -138,7 +140,7 @@ def _trend(rows: DataFrame, keys: list) -> DataFrame:
         (F.col("year") + 1).alias("_next"),
         F.col("median_price_m2").alias("_prev"),
     )
-    out = lookup(yearly, prior, keys + ["year"], [f"_a{i}" for i in range(len(keys))] + ["_next"], how="left", null_safe=True, materialize=True)
+    out = lookup(yearly, prior, keys + ["year"], [f"_a{i}" for i in range(len(keys))] + ["_next"], how="left", null_safe=True)
     change = F.try_divide((F.col("median_price_m2") - F.col("_prev")) * F.lit(100.0), F.col("_prev"))
     return out.select(*keys, "year", "sales", "median_price_m2", half_up(change, 1).alias("change_pct"))
 
@@ -245,37 +247,35 @@ def upsert(spark: SparkSession, path: str, changes: DataFrame, keys: list[str],
     """Apply keyed changes to a partitioned Parquet layer, rewriting only touched partitions.
 
     A partition is touched when a change lands in it or when a changed key
-    currently lives in it (a key may move between partitions).  The merged
-    contents of the touched partitions (current rows minus changed keys, plus
-    the changes) are first written to ``staging``, a new folder, and then
-    swapped in with a dynamic partition overwrite; a touched partition left
-    with no rows is overwritten by an empty file set.  The swap is not atomic.
+    currently lives in it (a key may move between partitions); NULL is a
+    partition like any other.  The merged contents of the touched partitions
+    (current rows minus changed keys, plus the changes) are first written to
+    ``staging``, a new folder, and then swapped in with a dynamic partition
+    overwrite; a touched partition left with no rows is overwritten by an empty
+    file set.  The swap is not atomic.  Two changes for one key are an error.
     The layer is read with the schema of ``changes``, so partition values such
     as "01" stay text.  Returns the layer read back.
     """
     schema = changes.schema
+    if not changes.groupBy(*keys).count().where("count > 1").isEmpty():
+        raise ValueError(f"several changes for one key ({', '.join(keys)})")
     current = read_parquet(spark, path, schema)
-    change_keys = changes.select(*keys).distinct()
-    moved_from = current.join(change_keys, keys, "left_semi").select(partition_by)
-    touched_df = changes.select(partition_by).union(moved_from).distinct()
-    # One value per partition: bounded by the layer's partition count.
-    touched = [r[0] for r in touched_df.collect()]
-    untouched_rows = current.where(F.col(partition_by).isin(touched)).join(change_keys, keys, "left_anti")
-    merged = untouched_rows.unionByName(changes.select(*schema.names))
+    change_keys = changes.select(*keys)
+    folder = F.regexp_replace(F.col("_metadata.file_path"), "/[^/]*$", "")
+    moved_from = current.select(*keys, partition_by, folder.alias("_folder")).join(change_keys, keys, "left_semi")
+    # One row per partition: bounded by the layer's partition count.
+    left = {r[0]: unquote(r[1]) for r in moved_from.select(partition_by, "_folder").distinct().collect()}
+    touched = changes.select(partition_by).union(moved_from.select(partition_by)).distinct().withColumnRenamed(partition_by, "_touched")
+    rest = current.join(touched, F.col(partition_by).eqNullSafe(F.col("_touched")), "left_semi").join(change_keys, keys, "left_anti")
+    merged = rest.select(*schema.names).unionByName(changes.select(*schema.names))
     write_table(merged, staging, "parquet", mode="errorifexists", partition_by=[partition_by])
     staged = read_parquet(spark, staging, schema)
     present = {r[0] for r in staged.select(partition_by).distinct().collect()}
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        write_table(staged, path, "parquet", mode="overwrite", partition_by=[partition_by])
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    swap = staged.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    swap.partitionBy(partition_by).parquet(path)
     data_schema = StructType([f for f in schema.fields if f.name != partition_by])
-    for value in touched:
-        if value not in present:
-            empty = spark.createDataFrame([], data_schema)
-            write_table(empty, f"{path.rstrip('/')}/{partition_by}={value}", "parquet", mode="overwrite")
+    for value in left.keys() - present:
+        write_table(spark.createDataFrame([], data_schema), left[value], "parquet", mode="overwrite")
     return read_parquet(spark, path, schema).select(*schema.names)
 
 

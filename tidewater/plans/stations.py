@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.temporal import epoch_to_wall_clock
-from tidewater.functions.variant import elements, field, keyed_value, parse
+from tidewater.functions.variant import count_field, elements, field, keyed_value, parse
 from tidewater.operators.clean import dedup
 from tidewater.operators.relational import lookup
 from tidewater.sources.io import load_table, write_table
@@ -70,7 +70,7 @@ def info_entries(info_docs: DataFrame) -> DataFrame:
         field("e", "$.name", "string").alias("name"),
         field("e", "$.lat", "double").alias("lat"),
         field("e", "$.lon", "double").alias("lon"),
-        field("e", "$.capacity", "int").alias("capacity"),
+        count_field("e", "$.capacity").alias("capacity"),
         field("e", "$.rental_methods", "array<string>").alias("rental_methods"),
     )
 
@@ -88,7 +88,7 @@ def availability(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
     """Latest status of every station seen in a status entry, with its latest description."""
     status = latest_per_station(flatten(status_docs), STATUS_COLUMNS)
     info = latest_per_station(info_entries(info_docs), ["name", "capacity"]).select("station_id", "name", "capacity")
-    joined = lookup(status, info.withColumnRenamed("station_id", "_sid"), "station_id", "_sid", how="left", materialize=True)
+    joined = lookup(status, info.withColumnRenamed("station_id", "_sid"), "station_id", "_sid", how="left")
     return joined.select("station_id", "station_code", "name", "capacity", "bikes", "ebike", "docks", "last_reported", "fetched_at")
 
 

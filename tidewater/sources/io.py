@@ -26,6 +26,7 @@ _TEXT_TIME_OPTIONS = {
 
 _CSV_WRITE_OPTIONS = {
     "header": "true",
+    "escape": '"',  # a quote inside a field is doubled, as other readers expect
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     **_TEXT_TIME_OPTIONS,
@@ -82,6 +83,7 @@ def read_csv(
         .option("encoding", encoding)
         .option("mode", mode)
         .option("multiLine", "false")
+        .option("escape", '"')
         .options(**_TEXT_TIME_OPTIONS)
     )
     if date_format:
@@ -190,13 +192,13 @@ def write_results(
     """Write each named result under ``root/<name>``; returns each path.
 
     Bounded results (aggregates per zone, top-k lists) are written as one
-    file through ``coalesce(1)``.  Results named in ``large`` grow with the
+    file after the work is done, in one last task.  Results named in ``large`` grow with the
     data (one row per user, say) and keep their partitions, which adaptive
     execution sizes, instead of passing through one task.
     """
     paths = {}
     for name, df in results.items():
         path = f"{root.rstrip('/')}/{name}"
-        write_table(df if name in large else df.coalesce(1), path, fmt, mode=mode)
+        write_table(df if name in large else df.repartition(1), path, fmt, mode=mode)
         paths[name] = path
     return paths
