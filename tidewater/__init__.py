@@ -8,7 +8,7 @@ role:
 * :mod:`tidewater.functions` holds column expressions: exact rounding, money
   sums, safe ratios, durations, calendar parts, JSON field extraction, UDFs.
 * :mod:`tidewater.operators` holds reusable relational building blocks:
-  cleaning, size-checked joins, aggregates, windows, distributed ranking and
+  cleaning, joins, aggregates, windows, distributed ranking and
   positions, text splitting, layout and caching, model fitting.
 * :mod:`tidewater.plans` composes those into the analyses of each data family
   (taxi trips, property transfers, road crashes, film ratings, bike stations).
