@@ -17,6 +17,7 @@ CASES = {
     "crash_crosstab": (crashes.run_crosstab, crashes_sql.CRASH_CROSSTAB_SQL),
     "crash_people_orphans": (crashes.run_people_orphans, crashes_sql.CRASH_PEOPLE_ORPHANS_SQL),
     "crash_vehicle_severity": (crashes.run_vehicle_severity, crashes_sql.CRASH_VEHICLE_SEVERITY_SQL),
+    "crash_department_map": (crashes.run_department_map, crashes_sql.CRASH_DEPARTMENT_MAP_SQL),
     "film_top_rated": (films.run_top_rated, films_sql.FILM_TOP_RATED_SQL),
     "film_genre_popularity": (films.run_genre_popularity, films_sql.FILM_GENRE_POPULARITY_SQL),
     "film_user_activity": (films.run_user_activity, films_sql.FILM_USER_ACTIVITY_SQL),
@@ -37,6 +38,7 @@ CASES = {
     "station_info_fields": (stations.run_info_fields, stations_sql.STATION_INFO_FIELDS_SQL),
     "station_availability": (stations.run_availability, stations_sql.STATION_AVAILABILITY_SQL),
     "station_daily_empty": (stations.run_daily_empty, stations_sql.STATION_DAILY_EMPTY_SQL),
+    "station_empty_spells": (stations.run_empty_spells, stations_sql.STATION_EMPTY_SPELLS_SQL),
 }
 
 

@@ -28,6 +28,7 @@ CASES = {
     "zone_coverage": (taxi.run_zone_coverage, ref.ZONE_COVERAGE_SQL),
     "zone_names_salted": (taxi.run_with_zone_names_salted, ref.TRIPS_WITH_ZONE_NAMES_SQL),
     "borough_counts_merge": (taxi.run_borough_counts_merge, ref.BOROUGH_COUNTS_SQL),
+    "zone_profile": (taxi.run_zone_profile, ref.ZONE_PROFILE_SQL),
     "key_skew": (taxi.run_key_skew, ref.KEY_SKEW_SQL),
     "describe": (taxi.run_describe, ref.DESCRIBE_SQL),
     "longest": (taxi.run_longest, ref.LONGEST_SQL),

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType, StructField
 
 from tidewater.functions.numeric import half_up
 from tidewater.workspace import checkpoint_root
@@ -57,7 +58,7 @@ def exact_percentile(col: str, p: float) -> Column:
     return F.percentile(F.col(col), F.lit(p))
 
 
-def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[str, float], method: str = "linear") -> DataFrame:
+def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[str, float], method: str = "linear", count_name: str | None = None) -> DataFrame:
     """Exact quantiles of ``col`` per key group, computed without gathering a group.
 
     Rows are counted per (key, value) with an ordinary shuffle, so a hot group
@@ -67,7 +68,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[st
     ``method="lower"`` returns the smallest value with at least ``p * n`` rows
     at or below it (the lower median for ``p = 0.5``).  NULLs are ignored;
     the result has one row per group that has a value, with one column per
-    entry of ``ps``.
+    entry of ``ps``.  ``count_name`` adds the number of values.
     """
     counted = df.where(F.col(col).isNotNull()).groupBy(*keys, col).agg(F.count(F.lit(1)).alias("_c"))
     group = Window.partitionBy(*keys)
@@ -96,8 +97,10 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[st
                 (F.col(f"_{n}_lo") + (F.col(f"_{n}_hi") - F.col(f"_{n}_lo")) * F.col(f"_{n}_d")).alias(n)
                 for n in ps
             ],
+            "_n",
         )
-    return out.select(*keys, *ps.keys())
+    counts = [F.col("_n").alias(count_name)] if count_name else []
+    return out.select(*keys, *counts, *ps.keys())
 
 
 # Items a KLL sketch keeps per level: a rank error of about 0.1 %.
@@ -244,3 +247,37 @@ def key_skew(df: DataFrame, keys: Sequence[str], top: int = 5) -> DataFrame:
         half_up(F.col("trips") * F.lit(100.0) / F.lit(float(n)), 2).alias("share_pct"),
         half_up(F.col("trips") * F.lit(float(z)) / F.lit(float(n)), 2).alias("ratio_to_mean"),
     )
+
+
+def column_audit(df: DataFrame, missing_number: int | None = None) -> DataFrame:
+    """One row per column: rows, repeated_rows, missing, missing_pct and distinct_values.
+
+    NULL, blank text and, in numeric columns, ``missing_number`` count as
+    missing.  ``repeated_rows`` is the table's rows less its distinct rows.
+    Values are counted once per task before they are shuffled.
+    """
+    def known(field: StructField) -> Column:
+        c = F.col(f"`{field.name}`")
+        if isinstance(field.dataType, StringType):
+            return F.when(F.trim(c) != "", c)
+        if isinstance(field.dataType, NumericType) and missing_number is not None:
+            return F.when(c != missing_number, c).cast("string")
+        return c.cast("string")
+
+    spark = df.sparkSession
+    cells = F.array(*(F.struct(F.lit(f.name.lower()).alias("column_name"), known(f).alias("value")) for f in df.schema))
+    values = df.select(F.explode(cells).alias("c")).groupBy("c.column_name", "c.value").agg(F.count(F.lit(1)).alias("n"))
+    found = values.groupBy("column_name").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n"))).alias("missing"), F.count("value").alias("distinct_values")
+    )
+    repeated = df.groupBy(*(F.col(f"`{c}`") for c in df.columns)).count().agg(F.sum(F.col("count") - 1)).first()[0] or 0
+    names = spark.createDataFrame([(c.lower(),) for c in df.columns], "column_name string")  # an empty table has rows too
+    whole = lambda name: F.coalesce(name, F.lit(0)).cast("long").alias(name)
+    return names.join(found, "column_name", "left").select(
+        "column_name",
+        whole("rows"),
+        F.lit(repeated).cast("long").alias("repeated_rows"),
+        whole("missing"),
+        half_up(F.try_divide(F.coalesce("missing", F.lit(0)) * F.lit(100.0), F.col("rows")), 2).alias("missing_pct"),
+        whole("distinct_values"),
+    )

@@ -10,12 +10,13 @@ crash's people are never multiplied by its vehicles.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
-from tidewater.operators.aggregate import crosstab
+from tidewater.operators.aggregate import column_audit, crosstab
 from tidewater.operators.clean import dedup
 from tidewater.operators.relational import lookup, orphans
 from tidewater.operators.windows import with_group_total
@@ -344,3 +345,48 @@ def vehicle_severity(road_crashes: DataFrame, crash_places: DataFrame, crash_veh
 def run_vehicle_severity(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return vehicle_severity(t["road_crashes"], t["crash_places"], t["crash_vehicles"], t["crash_people"])
+
+
+_DEGREES = r"^(-?)([0-9]+)(?:,([0-9]+))?$"
+
+
+def tenth_degree(c: Column) -> Column:
+    """Text such as '48,8566' as whole tenths of a degree, rounded down; NULL when zero or unreadable.
+
+    Works on the digits, so no binary fraction can tip a value over a cell's edge.
+    """
+    text = F.trim(c)
+    part = lambda i: F.regexp_extract(text, _DEGREES, i)
+    tenths = F.concat(part(2), F.rpad(F.substring(part(3), 1, 1), 1, "0")).try_cast("int")
+    below = F.when(F.substring(part(3), 2, 1_000).rlike("[1-9]"), 1).otherwise(0)
+    cell = F.when(part(1) == "-", -tenths - below).otherwise(tenths)
+    return F.when(text.rlike(_DEGREES) & text.rlike("[1-9]"), cell)
+
+
+def department_map(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame:
+    """Crashes, killed and hospitalised people per department and 0.1-degree cell.
+
+    A crash without a usable point counts in its department's row without cells.
+    """
+    lat, lon = tenth_degree(F.col("lat")), tenth_degree(F.col("lon"))
+    placed = lat.isNotNull() & lon.isNotNull()
+    cells = ["dep", "lat_cell", "lon_cell"]
+    crashes = road_crashes.select("num_acc", "dep", F.when(placed, lat).alias("lat_cell"), F.when(placed, lon).alias("lon_cell"))
+    crashes = crashes.groupBy("num_acc", *cells).agg(F.count(F.lit(1)).alias("crashes"))
+    hurt = people(crash_people.where(F.col("grav").isin(2, 3))).groupBy("num_acc").agg(
+        F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed"),
+        F.count(F.when(F.col("grav") == 3, F.lit(1))).alias("hospitalised"),
+    )
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+    return lookup(crashes, hurt, "num_acc", "num_acc", how="left").groupBy(*cells).agg(*map(total, ("crashes", "killed", "hospitalised")))
+
+
+def run_department_map(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    return department_map(t["road_crashes"], t["crash_people"])
+
+
+def run_quality_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Missing, distinct and repeated values of every column of the four crash files; -1 means unknown."""
+    audits = [column_audit(df, missing_number=-1).select(F.lit(name).alias("table_name"), "*") for name, df in tables(spark, root).items()]
+    return reduce(DataFrame.unionByName, audits)

@@ -149,3 +149,23 @@ SELECT catv, COUNT(*) AS people, COUNT(*) FILTER (WHERE grav = 2) AS killed, COU
        {half("COUNT(*) FILTER (WHERE grav IN (2, 3)) * 100.0::DOUBLE / COUNT(*)", 2)} AS severe_pct
 FROM f GROUP BY catv
 """
+
+
+def _cell(c: str) -> str:
+    number = f"CAST(replace(trim({c}), ',', '.') AS DECIMAL(38, 20))"
+    return f"CASE WHEN regexp_full_match(trim({c}), '-?[0-9]+(,[0-9]+)?') THEN CAST(floor(NULLIF({number}, 0) * 10) AS INT) END"
+
+
+# Crashes and people killed or hospitalised per department and 0.1-degree cell.
+CRASH_DEPARTMENT_MAP_SQL = f"""
+WITH cells AS (SELECT num_acc, dep, {_cell("lat")} AS y, {_cell("lon")} AS x FROM road_crashes),
+placed AS (
+    SELECT num_acc, dep, CASE WHEN x IS NOT NULL THEN y END AS lat_cell, CASE WHEN y IS NOT NULL THEN x END AS lon_cell, COUNT(*) AS n
+    FROM cells GROUP BY ALL
+),
+{PEOPLE_CTE},
+hurt AS (SELECT num_acc, COUNT(*) FILTER (grav = 2) AS killed, COUNT(*) FILTER (grav = 3) AS hospitalised FROM people GROUP BY num_acc)
+SELECT dep, lat_cell, lon_cell, CAST(SUM(n) AS BIGINT) AS crashes,
+       CAST(COALESCE(SUM(killed), 0) AS BIGINT) AS killed, CAST(COALESCE(SUM(hospitalised), 0) AS BIGINT) AS hospitalised
+FROM placed LEFT JOIN hurt USING (num_acc) GROUP BY dep, lat_cell, lon_cell
+"""

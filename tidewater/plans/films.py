@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
 from tidewater.functions.temporal import epoch_to_wall_clock
-from tidewater.operators.ml import fit_als
+from tidewater.operators.ml import fit_als, split
 from tidewater.operators.ordering import top_k, with_position
 from tidewater.operators.relational import lookup
 from tidewater.operators.windows import top_n
@@ -231,3 +231,28 @@ def run_genre_rank(spark: SparkSession, root: str) -> DataFrame:
 
 def run_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return recommend(tables(spark, root)[0])
+
+
+def model_metrics(ratings: DataFrame, test_share: float = 0.2, rank: int = 10, seed: int = 42, max_iter: int = 10) -> DataFrame:
+    """RMSE of the factorisation on held-out ratings, next to predicting the mean rating.
+
+    Both predictors are scored on the test ratings whose user and film also
+    occur in the train part.
+    """
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    current = current_ratings(ratings).select("userid", "movieid", F.col("rating").cast("double").alias("rating"))
+    parts, _, _ = _int_ids(split(current, test_share, seed, ["userid", "movieid"]).checkpoint(eager=True))
+    train, test = (parts.where(F.col("part") == part) for part in ("train", "test"))
+    n_train, mean = train.agg(F.count(F.lit(1)), F.avg("rating")).first()
+    squares = lambda prediction: F.sqrt(F.avg((F.col("rating") - prediction) ** 2))
+    scored, model_rmse, mean_rmse = 0, None, None
+    if n_train:
+        predicted = fit_als(train, "userid", "movieid", "rating", rank=rank, seed=seed, max_iter=max_iter).transform(test)
+        scored, model_rmse, mean_rmse = predicted.agg(F.count(F.lit(1)), squares(F.col("prediction")), squares(F.lit(mean))).first()
+    rows = [(name, n_train, test.count(), scored, rmse) for name, rmse in (("model", model_rmse), ("mean", mean_rmse))]
+    return spark.createDataFrame(rows, "predictor string, train long, test long, scored long, rmse double")
+
+
+def run_model_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return model_metrics(tables(spark, root)[0])

@@ -115,11 +115,8 @@ def lower_medians(clean_rows: DataFrame, keys: list) -> DataFrame:
     The median comes from per-price counts, so a group holding most sales is
     never gathered in one task.
     """
-    sales = clean_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("sales"))
-    medians = exact_quantiles(clean_rows, keys, "price_m2", {"median_price_m2": 0.5}, method="lower")
-    # Both sides have one row per group; the medians are joined by key.
-    out = lookup(sales, medians, keys, keys, how="left", null_safe=True)
-    return out.select(*keys, "sales", F.col("median_price_m2").cast("double"))
+    medians = exact_quantiles(clean_rows, keys, "price_m2", {"median_price_m2": 0.5}, method="lower", count_name="sales")
+    return medians.withColumn("median_price_m2", F.col("median_price_m2").cast("double"))
 
 
 def price_trend(df: DataFrame, area: str | list = "code_departement") -> DataFrame:

@@ -9,9 +9,10 @@ a struct led by the fetch time), so no station's history is ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidewater.functions.numeric import half_up
 from tidewater.functions.temporal import epoch_to_wall_clock
 from tidewater.functions.variant import count_field, elements, field, keyed_value, parse
 from tidewater.operators.clean import dedup
@@ -112,8 +113,6 @@ def daily_empty(status_docs: DataFrame) -> DataFrame:
     """Per station and day: status snapshots, mean bikes available (2 dp) and
     the percent of snapshots with no bike (2 dp, over snapshots that report a
     count)."""
-    from tidewater.functions.numeric import half_up
-
     entries = flatten(status_docs).withColumn("day", F.to_date("fetched_at"))
     return entries.groupBy("station_id", "day").agg(
         F.count(F.lit(1)).alias("snapshots"),
@@ -124,3 +123,32 @@ def daily_empty(status_docs: DataFrame) -> DataFrame:
 
 def run_daily_empty(spark: SparkSession, root: str) -> DataFrame:
     return daily_empty(tables(spark, root)[0])
+
+
+def empty_spells(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """Every unbroken run of readings without a bike, per station, with its latest name.
+
+    A spell ends at the station's next reading with a bike, so one that is still
+    going on has no end.  One station's readings are ordered in one task: they
+    grow with time, not with the number of stations.
+    """
+    readings = flatten(status_docs).where(F.col("bikes").isNotNull()).select("station_id", "fetched_at", "bikes")
+    order = Window.partitionBy("station_id").orderBy("fetched_at", "bikes")
+    placed = readings.withColumns(
+        {
+            "place": F.row_number().over(order),
+            "next_at": F.lead("fetched_at").over(order),
+            "run": F.count(F.when(F.col("bikes") != 0, F.lit(1))).over(order.rowsBetween(Window.unboundedPreceding, 0)),
+        }
+    )
+    spells = placed.where(F.col("bikes") == 0).groupBy("station_id", "run").agg(
+        F.min("fetched_at").alias("started_at"), F.max_by("next_at", "place").alias("ended_at"), F.count(F.lit(1)).alias("readings")
+    )
+    names = latest_per_station(info_entries(info_docs), ["name"]).select(F.col("station_id").alias("_sid"), "name")
+    named = lookup(spells, names, "station_id", "_sid", how="left")
+    minutes = half_up(F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at")) / 60e6, 1)
+    return named.select("station_id", "name", "started_at", "ended_at", "readings", minutes.alias("minutes"))
+
+
+def run_empty_spells(spark: SparkSession, root: str) -> DataFrame:
+    return empty_spells(*tables(spark, root))

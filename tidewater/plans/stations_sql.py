@@ -83,3 +83,26 @@ SELECT station_id, CAST(fetched_at AS DATE) AS day, COUNT(*) AS snapshots,
        CAST(ROUND(CAST(COUNT(*) FILTER (WHERE bikes = 0) * 100.0::DOUBLE / NULLIF(COUNT(bikes), 0) AS DECIMAL(30, 8)), 2) AS DOUBLE) AS empty_pct
 FROM status_entries GROUP BY 1, 2
 """
+
+# Runs of readings without bikes: a run has one difference between its places among all and among empty readings.
+STATION_EMPTY_SPELLS_SQL = f"""
+WITH {STATUS_ENTRIES_CTE}, {INFO_ENTRIES_CTE},
+placed AS (
+    SELECT station_id, fetched_at, bikes,
+           ROW_NUMBER() OVER (PARTITION BY station_id ORDER BY fetched_at, bikes)
+           - ROW_NUMBER() OVER (PARTITION BY station_id, bikes = 0 ORDER BY fetched_at, bikes) AS run
+    FROM status_entries WHERE bikes IS NOT NULL
+),
+spells AS (
+    SELECT station_id, MIN(fetched_at) AS started_at, MAX(fetched_at) AS last_at, COUNT(*) AS readings
+    FROM placed WHERE bikes = 0 GROUP BY station_id, run
+),
+ended AS (
+    SELECT *, (SELECT MIN(p.fetched_at) FROM placed p WHERE p.station_id = s.station_id AND p.bikes <> 0 AND p.fetched_at >= s.last_at) AS ended_at
+    FROM spells s
+),
+names AS (SELECT station_id, arg_max(name, fetched_at) AS name FROM info_entries GROUP BY station_id)
+SELECT e.station_id, n.name, started_at, ended_at, readings,
+       CAST(ROUND(CAST(date_diff('microsecond', started_at, ended_at) / 60e6::DOUBLE AS DECIMAL(30, 8)), 1) AS DOUBLE) AS minutes
+FROM ended e LEFT JOIN names n ON n.station_id = e.station_id
+"""

@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.operators.text import vocabulary_size, word_count, word_counts, words
+from tidewater.operators.ordering import top_k
+from tidewater.operators.text import vocabulary_size, word_counts, words
 from tidewater.sources.io import load_table, write_table
-from tidewater.workspace import fresh_dir
+from tidewater.workspace import checkpoint_root, fresh_dir
 
 
 def tags(spark: SparkSession, root: str) -> DataFrame:
@@ -24,17 +25,14 @@ def tag_tokens(film_tags: DataFrame) -> DataFrame:
     return out.select("userid", "movieid", "tagged_at", F.col("pos").cast("int"), "word")
 
 
-def write_word_counts(film_tags: DataFrame, path: str) -> None:
-    """All word counts as text, one ``word<TAB>occurrences`` line per word."""
-    counts = word_counts(film_tags, "tag")
-    write_table(counts.select(F.concat_ws("\t", "word", F.col("occurrences").cast("string")).alias("value")), path, "text")
-
-
 def run_word_count(spark: SparkSession, root: str, top: int = 5, out: str | None = None) -> DataFrame:
-    """Top words by occurrences; every word's count is also written as text."""
-    t = tags(spark, root)
-    write_word_counts(t, out or fresh_dir(spark, "tag-word-counts"))
-    return word_count(t, "tag", top).select(F.col("position").cast("int"), "word", "occurrences")
+    """Top words by occurrences; every word's count is also written as ``word<TAB>occurrences`` lines."""
+    checkpoint_root(spark)
+    counts = word_counts(tags(spark, root), "tag").checkpoint(eager=True)  # both results read it
+    lines = counts.select(F.concat_ws("\t", "word", F.col("occurrences").cast("string")).alias("value"))
+    write_table(lines, out or fresh_dir(spark, "tag-word-counts"), "text")
+    best = top_k(counts, [F.desc("occurrences"), F.asc("word")], top)
+    return best.select(F.col("position").cast("int"), "word", "occurrences")
 
 
 def run_vocabulary_size(spark: SparkSession, root: str) -> DataFrame:

@@ -13,7 +13,7 @@ after rounding to 8 decimal places (see :mod:`tidewater.functions.numeric`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import (
@@ -30,7 +30,7 @@ from tidewater.operators import aggregate as agg
 from tidewater.operators.clean import keep, keep_period, sample
 from tidewater.operators.layout import cached
 from tidewater.operators.ordering import head, top_k, with_group_ranks, with_position
-from tidewater.operators.relational import lookup
+from tidewater.operators.relational import lookup, orphans
 from tidewater.operators.windows import (
     moving_average_days,
     moving_average_rows,
@@ -39,7 +39,8 @@ from tidewater.operators.windows import (
     with_change,
     with_next,
 )
-from tidewater.sources.io import load_table
+from tidewater.sources.io import load_table, write_table
+from tidewater.workspace import checkpoint_root, fresh_dir
 
 PICKUP = "tpep_pickup_datetime"
 DROPOFF = "tpep_dropoff_datetime"
@@ -88,15 +89,15 @@ def enrich(trips: DataFrame) -> DataFrame:
     )
 
 
+def is_clean() -> Column:
+    """Whether an enriched trip is clean; NULL when a value is missing."""
+    minutes = F.col("duration_min")
+    return (minutes > 0) & (minutes < 180) & (F.col("distance_km") > 0) & (F.col("fare_amount") >= 0)
+
+
 def clean(enriched: DataFrame) -> DataFrame:
     """Clean trips: 0 < duration_min < 180, distance_km > 0, fare_amount >= 0 (rounded values)."""
-    return keep(
-        enriched,
-        F.col("duration_min") > 0,
-        F.col("duration_min") < 180,
-        F.col("distance_km") > 0,
-        F.col("fare_amount") >= 0,
-    )
+    return keep(enriched, is_clean())
 
 
 def valid_fare(trips: DataFrame) -> DataFrame:
@@ -695,3 +696,39 @@ def zone_revenue_from_files(spark: SparkSession, trips_path: str, zones_csv: str
     from tidewater.sources.io import read_csv, read_parquet
 
     return zone_revenue(read_parquet(spark, trips_path), read_csv(spark, zones_csv), top)
+
+
+def zone_profile(trips: DataFrame, zones: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Valid-fare trips of every zone, and those of pickup zones that ``zones`` lacks.
+
+    The first frame has one row per zone, also without trips; the trips of both
+    add up to all valid-fare trips.
+    """
+    checkpoint_root(trips.sparkSession)
+    # One row per zone, written once for both lists.
+    per_zone = valid_fare(trips).groupBy("pulocationid").agg(
+        F.count(F.lit(1)).alias("trips"),
+        mean_half_up("trip_distance", 2).alias("mean_distance"),
+        mean_half_up("fare_amount", 2).alias("mean_fare"),
+        mean_half_up("tip_amount", 2).alias("mean_tip"),
+        rounded_money_sum("total_amount").alias("revenue"),
+    ).checkpoint(eager=True)
+    named = lookup(zone_names(zones), per_zone, "locationid", "pulocationid", how="left").select(
+        F.col("locationid").cast("long").alias("locationid"),
+        "borough",
+        "zone",
+        F.coalesce("trips", F.lit(0).cast("long")).alias("trips"),
+        "mean_distance",
+        "mean_fare",
+        "mean_tip",
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+    unlisted = orphans(per_zone, zones, "pulocationid", "locationid").select("pulocationid", "trips")
+    return named, unlisted
+
+
+def run_zone_profile(spark: SparkSession, root: str, unlisted_out: str | None = None) -> DataFrame:
+    """Profile every zone; pickup zones missing from the lookup are written to ``unlisted_out``."""
+    named, unlisted = zone_profile(*_tz(spark, root))
+    write_table(unlisted, unlisted_out or fresh_dir(spark, "unlisted-zones"), "parquet")
+    return named

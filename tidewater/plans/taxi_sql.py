@@ -360,3 +360,14 @@ SELECT payment_type, COUNT(*) AS trips, {cents("total_amount")} AS revenue, {hal
            " / NULLIF(CAST(SUM(CAST(CASE WHEN fare_amount > 0 THEN fare_amount END AS DECIMAL(18, 2))) AS DOUBLE), 0)", 2)} AS tip_pct_of_fare
 FROM taxi_trips GROUP BY payment_type
 """
+
+# Valid-fare trips, means and revenue of every zone, also without trips.
+ZONE_PROFILE_SQL = f"""
+SELECT CAST(z.locationid AS BIGINT) AS locationid, z.borough, z.zone, COUNT(t.pulocationid) AS trips,
+       {half("AVG(t.trip_distance)", 2)} AS mean_distance, {half("AVG(t.fare_amount)", 2)} AS mean_fare,
+       {half("AVG(t.tip_amount)", 2)} AS mean_tip, COALESCE({cents("t.total_amount")}, 0) AS revenue
+FROM (SELECT *, ROW_NUMBER() OVER () AS n FROM taxi_zones) z
+LEFT JOIN (SELECT * FROM taxi_trips WHERE passenger_count > 0 AND trip_distance > 0 AND fare_amount > 0) t
+  ON t.pulocationid = z.locationid
+GROUP BY z.n, z.locationid, z.borough, z.zone
+"""
