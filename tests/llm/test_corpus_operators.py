@@ -57,6 +57,15 @@ def test_ngram_groups_match_all_pairs(spark, docs):
     assert ngram_join.ngram_groups(docs.limit(0)).count() == 0
 
 
+def test_marks_never_lose_a_key(spark, monkeypatch):
+    rows, keys = spark.range(-500, 5000).toDF("key"), spark.range(-500, 5000, 50).toDF("key")
+    passed = ngram_join.likely_among(rows, "key", keys)
+    assert keys.exceptAll(passed).isEmpty() and passed.count() < 200
+    monkeypatch.setattr(ngram_join, "MARK_ROWS", 1)  # every place is marked: all rows pass, once
+    assert passed.columns == ["key"] and ngram_join.likely_among(rows, "key", keys).count() <= rows.count()
+    assert keys.exceptAll(ngram_join.likely_among(rows, "key", keys)).isEmpty()
+
+
 def test_prefix_tree_finds_all_links():
     pick = np.random.default_rng(0)
     base = pick.integers(0, 10**9, 60)

@@ -39,6 +39,8 @@ LEAST_SHARED = 20
 BLOCK_SHINGLES = 300_000
 #: Two documents link from this percentage of shared shingles on.
 PERCENT = 75
+#: Most rows of the broadcast table that keeps needless rows out of a shuffle; each marks 64 places.
+MARK_ROWS = 1 << 18
 
 
 def shingle_sketches(docs: DataFrame) -> DataFrame:
@@ -61,6 +63,23 @@ def shingle_sketches(docs: DataFrame) -> DataFrame:
     return rows.mapInArrow(sketch, "doc_id long, n_shingles long, set_key binary, sketch array<long>")
 
 
+def likely_among(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """The ``rows`` whose ``column`` is in the same column of ``keys``, and some others.
+
+    Every key marks one bit of a table of at most ``MARK_ROWS`` rows, which is
+    small enough to broadcast however many keys there are.  The more keys, the
+    more other rows pass, so an exact join has to follow.
+    """
+    place = F.xxhash64(F.lit(7), column)
+    marks = {
+        "mark_row": F.pmod(place, F.lit(MARK_ROWS)),
+        "mark": F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.shiftrightunsigned(place, 32), F.lit(64)).cast("int")),
+    }
+    marked = keys.select(column).withColumns(marks).groupBy("mark_row").agg(F.bit_or("mark").alias("marked"))
+    found = rows.withColumns(marks).join(F.broadcast(marked), "mark_row")
+    return found.where(F.col("marked").bitwiseAND(F.col("mark")) != 0).select(*rows.columns)
+
+
 def needed(n: Column) -> Column:
     """Sketch entries that a set of ``n`` shingles shares with any set it links to."""
     whole = F.ceil(n * PERCENT / 100)
@@ -76,7 +95,8 @@ def meetings(sketches: DataFrame) -> DataFrame:
     """
     entries = sketches.select("node", "n_shingles", F.explode("sketch").alias("entry"))
     shared = entries.groupBy("entry").agg(F.count("*").alias("docs"), F.min("node").alias("place")).where("docs > 1")
-    known = entries.join(shared, "entry").groupBy("node", "n_shingles")
+    shared = saved(shared, "shared")
+    known = likely_among(entries, "entry", shared).join(shared, "entry").groupBy("node", "n_shingles")
     known = known.agg(F.sort_array(F.collect_list(F.struct("docs", "entry", "place"))).alias("known"))
     first = F.size("known") - needed(F.col("n_shingles")) + 1
     return (
@@ -183,7 +203,8 @@ def _compare(members: DataFrame, docs: DataFrame) -> DataFrame:
     """Links (a, b) that connect the documents of each (place, block) of ``members``."""
     texts = docs.select(F.col("doc_id").cast("long").alias("node"), F.col("text").cast("string").alias("text"))
     return (
-        texts.join(members.select("node", "place", "block"), "node")
+        likely_among(texts, "node", members)
+        .join(members.select("node", "place", "block"), "node")
         .groupBy("place", "block")
         .applyInArrow(_block_links, "a long, b long")
     )
