@@ -127,6 +127,35 @@ def test_personal_data_spans_and_mask(spark, docs):
     assert personal_data.mask_personal_data(docs).columns == docs.columns
 
 
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+    "card": r"[0-9]([\x20-]?[0-9])+",
+    "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+}
+
+
+def passes(kind, found):
+    """The checks that follow the patterns, written out digit by digit."""
+    digits = [int(c) for c in found if c in "0123456789"]
+    if kind == "ip":
+        return all(int(part) <= 255 for part in found.split("."))
+    if kind == "card":
+        doubled = [d if i % 2 == 0 else d * 2 - 9 * (d > 4) for i, d in enumerate(reversed(digits))]
+        return 12 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
+
+
+def test_anchors_find_what_whole_patterns_find():
+    """Random texts (made up) from the characters that matter, against plain regular expressions."""
+    pick, anchors = random.Random(8), personal_data._anchors()
+    pieces = ["@", ".", "-", "+", " ", "(", ")", "a", "b.c", "é", "٣", "\n", "1", "25", "300", "4111 1111 1111 1111", "10.0.0.7", "x@y.z", "+1 555 010 999"]
+    for _ in range(20_000):
+        text = "".join(pick.choice(pieces) for _ in range(pick.randrange(1, 25)))
+        expected = {(k, *m.span()) for k, p in PATTERNS.items() for m in re.finditer(p, text) if passes(k, m[0])}
+        assert {s for s in personal_data.find_spans(text, anchors) if s[0] in PATTERNS} == expected, text
+
+
 def test_encoding_equals_tiktoken_and_decodes(spark, docs):
     vocabulary = byte_bpe.load_vocabulary()
     pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
