@@ -8,10 +8,8 @@ from tidewater.functions.numeric import (
     money_sum,
     rounded_money_sum,
     safe_ratio,
-    share_pct,
 )
 from tidewater.functions.temporal import (
-    calendar_parts,
     epoch_seconds,
     epoch_to_wall_clock,
     minutes_between,
@@ -21,7 +19,6 @@ from tidewater.functions.banding import bucket
 
 __all__ = [
     "bucket",
-    "calendar_parts",
     "epoch_seconds",
     "epoch_to_wall_clock",
     "half_up",
@@ -33,5 +30,4 @@ __all__ = [
     "rounded_money_sum",
     "safe_ratio",
     "seconds_between",
-    "share_pct",
 ]

@@ -57,11 +57,6 @@ def safe_ratio(num: Column | str, den: Column | str) -> Column:
     return F.when(d > 0, n / d)
 
 
-def share_pct(part: Column | str, whole: Column | str, places: int = 2) -> Column:
-    """Percentage ``100 * part / whole`` rounded half away from zero; NULL if whole is 0."""
-    return half_up(F.try_divide(_col(part) * F.lit(100.0), _col(whole)), places)
-
-
 def miles_to_km(c: Column | str, places: int = 2) -> Column:
     """Convert miles to kilometres and round half away from zero."""
     return half_up(_col(c) * F.lit(KM_PER_MILE), places)

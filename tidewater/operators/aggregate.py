@@ -12,26 +12,6 @@ from tidewater.functions.numeric import half_up
 from tidewater.workspace import checkpoint_root
 
 
-def aggregate(
-    df: DataFrame,
-    keys: Sequence[str | Column],
-    measures: Mapping[str, Column],
-    min_rows: int | None = None,
-) -> DataFrame:
-    """Several measures per key in one pass (partial then final hash aggregate).
-
-    ``min_rows`` keeps only groups with at least that many rows (a HAVING).
-    With no keys the result is a single global row.
-    """
-    cols = [m.alias(name) for name, m in measures.items()]
-    if min_rows is not None:
-        cols.append(F.count(F.lit(1)).alias("_rows"))
-    out = df.groupBy(*keys).agg(*cols) if keys else df.agg(*cols)
-    if min_rows is not None:
-        out = out.where(F.col("_rows") >= min_rows).drop("_rows")
-    return out
-
-
 def count_by(df: DataFrame, keys: Sequence[str], skip_null: bool = False, name: str = "count") -> DataFrame:
     """Rows per key; NULL is its own group unless ``skip_null``."""
     if skip_null:
@@ -39,11 +19,6 @@ def count_by(df: DataFrame, keys: Sequence[str], skip_null: bool = False, name:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def distinct_count(df: DataFrame, keys: Sequence[str], col: str, name: str = "distinct") -> DataFrame:
-    """Exact number of distinct non-null values of ``col`` per key."""
-    return df.groupBy(*keys).agg(F.count_distinct(F.col(col)).alias(name))
-
-
 def lower_median(col: str) -> Column:
     """Aggregate: the smallest value with at least half the rows at or below it.
 
@@ -53,11 +28,6 @@ def lower_median(col: str) -> Column:
     return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
 
 
-def exact_percentile(col: str, p: float) -> Column:
-    """Aggregate: exact percentile, interpolated linearly between closest ranks."""
-    return F.percentile(F.col(col), F.lit(p))
-
-
 def exact_quantiles(df: DataFrame, keys: Sequence[str], col: str, ps: Mapping[str, float], method: str = "linear", count_name: str | None = None) -> DataFrame:
     """Exact quantiles of ``col`` per key group, computed without gathering a group.
 

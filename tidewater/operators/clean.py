@@ -62,46 +62,12 @@ def keep(df: DataFrame, *predicates: Column) -> DataFrame:
     return df.where(all_of(*predicates)) if predicates else df
 
 
-def keep_values(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Rows whose non-null ``col`` is one of ``values``."""
-    return df.where(F.col(col).isNotNull() & F.col(col).isin(list(values)))
-
-
 def keep_period(df: DataFrame, col: str, start: str, end: str) -> DataFrame:
     """Rows with ``start <= col < end``; the bounds are zone-less timestamp strings."""
     c = F.col(col)
     return df.where((c >= F.lit(start).cast("timestamp_ntz")) & (c < F.lit(end).cast("timestamp_ntz")))
 
 
-@dataclass(frozen=True)
-class Bound:
-    """Open or closed bounds on one column; ``None`` leaves a side unbounded."""
-
-    low: float | None = None
-    high: float | None = None
-    low_inclusive: bool = False
-    high_inclusive: bool = False
-
-    def predicate(self, c: Column) -> Column:
-        parts = [c.isNotNull()]
-        if self.low is not None:
-            parts.append(c >= self.low if self.low_inclusive else c > self.low)
-        if self.high is not None:
-            parts.append(c <= self.high if self.high_inclusive else c < self.high)
-        return all_of(*parts)
-
-
-def keep_within(df: DataFrame, bounds: Mapping[str, Bound]) -> DataFrame:
-    """Drop outliers: keep rows inside every column's bounds (NULL and NaN fail)."""
-    preds = [b.predicate(F.col(c)) & ~F.isnan(F.col(c)) for c, b in bounds.items()]
-    return keep(df, *preds)
-
-
-def drop_missing(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a NULL (or NaN) in any column, or in ``subset``."""
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
-
-
 def fill_missing(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULL in each listed column with its constant, cast to the column type.
 

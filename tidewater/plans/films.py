@@ -66,7 +66,9 @@ def top_rated(ratings: DataFrame, titles: DataFrame, min_votes: int = 30, k: int
     """
     films = with_mean(film_totals(_current(ratings, already_current))).where(F.col("votes") >= min_votes)
     best = top_k(films, [F.desc("mean_rating"), F.desc("votes"), F.asc("movieid")], k)
-    named = lookup(best, titles.select("movieid", "title"), "movieid", "movieid", how="left")
+    # Only the titles of these k films leave their scan.
+    wanted = titles.select("movieid", "title").join(F.broadcast(best.select("movieid")), "movieid", "left_semi")
+    named = lookup(best, wanted, "movieid", "movieid", how="left")
     return named.select("position", "movieid", "title", "votes", "mean_rating")
 
 

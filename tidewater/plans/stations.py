@@ -9,7 +9,7 @@ a struct led by the fetch time), so no station's history is ever gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
@@ -26,22 +26,29 @@ def tables(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def split_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct documents with a parsed ``doc`` column, and the invalid ones.
+    """Every document with a parsed ``doc`` column, and the distinct invalid ones.
 
     An invalid body parses to a NULL ``doc``, which yields no station entry,
-    so the first frame needs no filter (and each body is parsed once); the
-    second holds the invalid documents for quarantine.
+    so the first frame needs no filter; the second holds the invalid documents
+    for quarantine, and only their bodies are shuffled to remove repeats.
     """
-    parsed = dedup(docs).withColumn("doc", parse("body"))
-    return parsed, parsed.where(F.col("doc").isNull()).drop("doc")
+    parsed = docs.withColumn("doc", parse("body"))
+    return parsed, dedup(parsed.where(F.col("doc").isNull()).drop("doc"))
 
 
-def status_entries(valid: DataFrame) -> DataFrame:
-    """One typed row per (document, station entry) of valid status documents."""
-    rows = valid.select("fetched_at", "doc", F.explode(elements("doc", "$.data.stations")).alias("e"))
+def status_entries(valid: DataFrame, *identity: Column) -> DataFrame:
+    """One typed row per (document, station entry) of valid status documents.
+
+    ``identity`` columns of the document come first, followed by the entry's
+    ``place`` in it, if any are given.
+    """
+    updated = epoch_to_wall_clock(field("doc", "$.lastUpdatedOther", "long")).alias("last_updated")
+    stations = F.posexplode(elements("doc", "$.data.stations")).alias("place", "e")
+    rows = valid.select(*identity, "fetched_at", updated, stations)
     return rows.select(
+        *(rows.columns[: len(identity)] + ["place"] if identity else []),
         "fetched_at",
-        epoch_to_wall_clock(field("doc", "$.lastUpdatedOther", "long")).alias("last_updated"),
+        "last_updated",
         field("e", "$.station_id", "long").alias("station_id"),
         field("e", "$.stationCode", "string").alias("station_code"),
         field("e", "$.num_bikes_available", "int").alias("bikes"),
@@ -55,9 +62,15 @@ def status_entries(valid: DataFrame) -> DataFrame:
 
 
 def flatten(status_docs: DataFrame) -> DataFrame:
-    """Valid status documents flattened to one row per station per document."""
+    """Valid status documents flattened to one row per station per document.
+
+    A document that arrives again counts once.  Repeats are removed from the
+    typed entries, known by a digest of their document, so that no JSON body is
+    shuffled.
+    """
     valid, _ = split_documents(status_docs)
-    return status_entries(valid)
+    entries = status_entries(valid, F.col("feed"), F.sha2("body", 256).alias("digest"))
+    return dedup(entries).drop("feed", "digest", "place")
 
 
 def info_entries(info_docs: DataFrame) -> DataFrame:
@@ -96,9 +109,9 @@ def availability(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
 def run_flatten(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Flatten the status feed; invalid documents are written to ``quarantine``."""
     status, _ = tables(spark, root)
-    valid, invalid = split_documents(status)
+    _, invalid = split_documents(status)
     write_table(invalid.select("fetched_at", "feed", "body"), quarantine or fresh_dir(spark, "station-quarantine"), "parquet")
-    return status_entries(valid)
+    return flatten(status)
 
 
 def run_info_fields(spark: SparkSession, root: str) -> DataFrame:

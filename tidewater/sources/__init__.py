@@ -7,7 +7,6 @@ from tidewater.sources.io import (
     read_json,
     read_orc,
     read_parquet,
-    read_text,
     write_results,
     write_table,
 )
@@ -19,7 +18,6 @@ __all__ = [
     "read_json",
     "read_orc",
     "read_parquet",
-    "read_text",
     "write_results",
     "write_table",
 ]

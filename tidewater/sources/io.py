@@ -112,11 +112,6 @@ def read_orc(spark: SparkSession, path: str, schema: StructType | None = None) -
     return reader.orc(path)
 
 
-def read_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one ``value`` row per line."""
-    return spark.read.text(path)
-
-
 def read_jdbc(
     spark: SparkSession,
     url: str,
