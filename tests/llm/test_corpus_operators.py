@@ -115,6 +115,18 @@ def test_boilerplate_is_removed_and_copies_are_not(spark):
     assert kept[210].text == article
 
 
+def test_notice_that_fills_every_document_is_boilerplate(spark):
+    letters = lambda seed, words: made_up(seed, words).translate(str.maketrans("0123456789", "abcdefghij"))
+    notice, lines = letters(8, 60), [letters(400 + i, 12) for i in range(10)]
+    rows = [(i, f"{notice}\n{letters(1000 + i, 15)}") for i in range(300)]  # little but the notice
+    for i in range(60):  # one article, each copy with another word changed
+        words = lines[i % 10].split()
+        words[i // 10 * 2] = f"edited{i}"
+        rows.append((1000 + i, "\n".join([*lines[: i % 10], " ".join(words), *lines[i % 10 + 1 :]])))
+    found = quality_rules.judge(spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in rows], DOCS)).collect()
+    assert {r.doc_id: (r.kept, r.n_words_left) for r in found} == {i: (False, 15) if i < 1000 else (True, 120) for i, _ in rows}
+
+
 def test_personal_data_spans_and_mask(spark, docs):
     text = "é a.b@mail.example.org, 10.0.0.300 10.0.0.30; +1 (555) 010-9999; 4111 1111 1111 1111; token = 'ab12cd34ef'"  # made up
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")

@@ -27,6 +27,8 @@ MAX_LINE_SHARE = 0.001
 MIN_DIFFERENT = 0.25
 #: Shorter lines are ordinary speech, however often they occur.
 MIN_LINE_WORDS = 5
+#: Words at either end of a line by which an edited copy of it is recognised.
+END_WORDS = 4
 #: A document is rejected when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 
@@ -44,6 +46,20 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.translate(F.lower(line), "0123456789" + _SPACES, "0" * 10))
 
 
+def _ends(words: Column) -> list[Column]:
+    """Hashes of the first and the last words of a line."""
+    last = F.slice(words, F.greatest(F.size(words) - (END_WORDS - 1), F.lit(1)), END_WORDS)
+    return [F.xxhash64(F.slice(words, 1, END_WORDS)).alias("head"), F.xxhash64(last).alias("tail")]
+
+
+def _with_lines(df: DataFrame) -> DataFrame:
+    """Add lines (key, words, head, tail), one per line of ``full_lines``."""
+    split = F.transform("full_lines", lambda line: F.struct(_line_key(line).alias("key"), split_words(F.lower(line)).alias("words")))
+    df = df.withColumn("split_lines", split)
+    lines = F.transform("split_lines", lambda line: F.struct(line["key"].alias("key"), F.size(line["words"]).alias("words"), *_ends(line["words"])))
+    return df.withColumn("lines", lines).drop("split_lines")
+
+
 def _window_hashes(words: Column) -> Column:
     """A hash per window of ``WINDOW`` words, none for shorter texts."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
@@ -78,10 +94,11 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """Per document its own measures, its lines and a family key shared by close copies.
+    """Per document its own measures and its lines.
 
-    Returns doc_id, host, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, family and lines (key, words).
+    Returns row (a number of its own), doc_id, host, n_words, word_chars,
+    n_symbols, n_dup_lines, n_repeat_words, base_failed and lines (key, words,
+    head, tail).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
@@ -94,7 +111,8 @@ def measure(docs: DataFrame) -> DataFrame:
         }
     ).withColumn("windows", _window_hashes(F.col("words")))
     without = lambda characters: F.char_length(F.translate("text", characters, ""))
-    rows = _with_repeat_words(rows).select(
+    rows = _with_lines(_with_repeat_words(rows)).select(
+        F.monotonically_increasing_id().alias("row"),
         "doc_id",
         "host",
         F.size("words").cast("long").alias("n_words"),
@@ -102,30 +120,47 @@ def measure(docs: DataFrame) -> DataFrame:
         (F.char_length("text") - without("#*$%&|<>")).cast("long").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        F.coalesce(F.array_min("windows"), F.xxhash64("text")).alias("family"),
-        F.transform(
-            "full_lines", lambda line: F.struct(_line_key(line).alias("key"), F.size(split_words(line)).alias("words"))
-        ).alias("lines"),
+        "lines",
     )
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats)
 
 
+def _families(measured: DataFrame, shared: DataFrame) -> DataFrame:
+    """Per row of ``shared`` (host, row, key) a family that close copies have in common.
+
+    It comes from the lines that are neither frequent nor an edited copy of a
+    frequent line, so a notice can't decide it, however long it is.  Copies of
+    a much copied text have no such lines: they get no row here.
+    """
+    frequent = shared.groupBy("row").agg(F.collect_set("key").alias("frequent"))
+    lines = measured.select("row", "host", "lines").join(frequent, "row")
+    lines = lines.select("row", "host", "frequent", F.explode("lines").alias("line")).select(
+        "row", "host", "line.head", "line.tail", F.array_contains("frequent", F.col("line.key")).alias("known")
+    )
+    ends = lines.where("known").select("host", F.explode(F.array("head", "tail")).alias("end")).distinct()
+    own = lines.where("not known")
+    for end in ("head", "tail"):
+        own = own.join(ends.withColumnRenamed("end", end), ["host", end], "left_anti")
+    return own.groupBy("row").agg(F.min(F.least("head", "tail")).alias("family"))
+
+
 def boilerplate(measured: DataFrame) -> DataFrame:
-    """Lines (host, key) found on too many different documents of a host.
+    """Lines found on too many different documents of a host: (row, removed_lines).
 
-    Close copies of one document usually share their smallest window hash, the
-    ``family``, and count once, so a much copied text isn't taken for
-    boilerplate.
+    Close copies of one document count once, so a much copied text isn't taken
+    for boilerplate.
     """
-    lines = measured.select("host", "family", F.explode(F.array_distinct("lines")).alias("line"))
-    lines = lines.where(F.col("line.words") >= MIN_LINE_WORDS).select("host", "family", F.col("line.key").alias("key"))
+    lines = measured.where("doc_id is not null").select("host", "row", F.explode(F.array_distinct("lines")).alias("line"))
+    lines = lines.where(F.col("line.words") >= MIN_LINE_WORDS).select("host", "row", F.col("line.key").alias("key"))
     limits = measured.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCUMENTS), F.count("*") * MAX_LINE_SHARE).alias("most"))
     often = lines.groupBy("host", "key").agg(F.count("*").alias("docs")).where(F.col("docs") > MAX_LINE_DOCUMENTS)
-    often = often.join(limits, "host").where("docs > most")
-    families = lines.join(often, ["host", "key"]).groupBy("host", "key", "family").agg(F.first("most").alias("most"), F.count("*").alias("docs"))
-    families = families.groupBy("host", "key").agg(F.count("*").alias("families"), F.sum("docs").alias("docs"), F.first("most").alias("most"))
-    return families.where((F.col("families") > F.col("most")) & (F.col("families") >= MIN_DIFFERENT * F.col("docs"))).select("host", "key")
+    often = often.join(limits, "host").where("docs > most").select("host", "key", "most")
+    shared = saved(lines.join(often, ["host", "key"]), "frequent")
+    families = shared.join(_families(measured, shared), "row", "left").groupBy("host", "key", "most", F.coalesce("family", F.lit(0)).alias("family"))
+    families = families.agg(F.count("*").alias("docs")).groupBy("host", "key", "most").agg(F.count("*").alias("families"), F.sum("docs").alias("docs"))
+    found = families.where((F.col("families") > F.col("most")) & (F.col("families") >= MIN_DIFFERENT * F.col("docs")))
+    return shared.join(found.select("host", "key"), ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("removed_lines"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
@@ -139,9 +174,7 @@ def judge(docs: DataFrame) -> DataFrame:
     empty result.
     """
     measured = saved(measure(docs), "measures")
-    lines = measured.select("host", "doc_id", F.explode(F.array_distinct("lines.key")).alias("key"))
-    removed = lines.join(boilerplate(measured), ["host", "key"]).groupBy("doc_id").agg(F.collect_set("key").alias("removed_lines"))
-    judged = measured.join(removed, "doc_id", "left")
+    judged = measured.join(boilerplate(measured), "row", "left")
     left = F.filter("lines", lambda line: ~F.array_contains("removed_lines", line["key"]))
     words_left = F.aggregate(left, F.lit(0).cast("long"), lambda n, line: n + line["words"])
     judged = judged.withColumn("n_words_left", F.when(F.col("removed_lines").isNull(), F.col("n_words")).otherwise(words_left))
@@ -162,7 +195,8 @@ def keep_good(docs: DataFrame) -> DataFrame:
     their own.
     """
     verdicts = judge(docs).where("kept").groupBy(F.col("doc_id").alias("judged_id"))
-    verdicts = verdicts.agg(F.first("removed_lines", ignorenulls=True).alias("removed_now"))
+    removed = F.flatten(F.collect_set("removed_lines"))
+    verdicts = verdicts.agg(F.when(F.size(removed) > 0, removed).alias("removed_now"))
     kept = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id")))
     lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("removed_now", _line_key(line)))
     text = F.when(F.col("removed_now").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
