@@ -127,6 +127,23 @@ def test_notice_that_fills_every_document_is_boilerplate(spark):
     assert {r.doc_id: (r.kept, r.n_words_left) for r in found} == {i: (False, 15) if i < 1000 else (True, 120) for i, _ in rows}
 
 
+def test_menus_are_boilerplate_and_short_speech_is_not(spark):
+    menu = "Home\n\nContact us\nAll our shops\nHelp"
+    texts = [f"{menu}\n{made_up(2000 + i, 30)}\nYes.\n{made_up(3000 + i, 30)}" for i in range(60)]
+    texts += ["\n".join([menu] * 3) + f"\n{made_up(4000 + i, 6)}" for i in range(5)]  # little but menus
+    docs = spark.createDataFrame([(i, t, "en", "host", len(t)) for i, t in enumerate(texts)], DOCS)
+    kept = {r.doc_id: r.text for r in quality_rules.keep_good(docs).collect()}
+    assert kept == {i: "\n" + t.split("Help\n")[1] for i, t in enumerate(texts[:60])}
+
+
+def test_boilerplate_limit_does_not_rise_with_the_host(spark):
+    notice = made_up(9, 30, "notice")
+    few = spark.range(25).selectExpr("id", f"concat('{notice}\\n', array_join(transform(sequence(1, 25), i -> md5(concat(id, '/', i))), ' ')) text")
+    many = spark.range(100, 30_100).selectExpr("id", "array_join(transform(sequence(1, 25), i -> md5(concat(id, '/', i))), ' ') text")
+    found = quality_rules.judge(few.union(many).selectExpr("id doc_id", "text", "'host' source"))
+    assert {r.doc_id for r in found.where("n_words_left < n_words").collect()} == set(range(25))
+
+
 def test_personal_data_spans_and_mask(spark, docs):
     text = "é a.b@mail.example.org, 10.0.0.300 10.0.0.30; +1 (555) 010-9999; 4111 1111 1111 1111; token = 'ab12cd34ef'"  # made up
     rows = spark.createDataFrame([(1, text), (2, None), (3, "")], "doc_id long, text string")

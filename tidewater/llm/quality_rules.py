@@ -19,13 +19,12 @@ MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 #: Words in a window that counts as repeated when found again in the same text.
 WINDOW = 8
-#: A host's line is boilerplate beyond this many different documents ...
+#: A host's line is boilerplate beyond this many different documents, however many the host has.
 MAX_LINE_DOCUMENTS = 20
-#: ... and beyond this share of the host's documents.
-MAX_LINE_SHARE = 0.001
 #: Of the documents with a boilerplate line, at least this share differs from the others.
 MIN_DIFFERENT = 0.25
-#: Shorter lines are ordinary speech, however often they occur.
+#: Shorter lines count together with those that follow, up to this many words: a
+#: menu recurs as a whole, while short speech stands between different lines.
 MIN_LINE_WORDS = 5
 #: Words at either end of a line by which an edited copy of it is recognised.
 END_WORDS = 4
@@ -60,6 +59,34 @@ def _with_lines(df: DataFrame) -> DataFrame:
     return df.withColumn("lines", lines).drop("split_lines")
 
 
+def _passages(lines: Column) -> Column:
+    """The shortest passages of ``MIN_LINE_WORDS`` words that begin or end at a line: (key, first, size in lines).
+
+    A long line is a passage of its own, with its own key.
+    """
+
+    def passage(step: int, line: Column, i: Column) -> Column:
+        long = F.struct(line["key"].alias("key"), i.alias("first"), F.lit(1).alias("size"))
+        found, keys, words = F.when(line["words"] >= MIN_LINE_WORDS, long if step > 0 else None), [line["key"]], line["words"]
+        for size in range(2, MIN_LINE_WORDS + 1):  # every line has a word
+            other = F.get(lines, i + step * (size - 1))
+            keys, words = [*keys, other["key"]], words + other["words"]
+            first = i if step > 0 else i - (size - 1)
+            key = F.xxhash64(*keys[::step])
+            found = found.when(words >= MIN_LINE_WORDS, F.struct(key.alias("key"), first.alias("first"), F.lit(size).alias("size")))
+        return found
+
+    onwards = F.transform(lines, lambda line, i: passage(1, line, i))
+    backwards = F.transform(lines, lambda line, i: passage(-1, line, i))
+    return F.filter(F.concat(onwards, backwards), lambda p: p.isNotNull())
+
+
+def _places(passages: Column, keys: Column) -> Column:
+    """The places of the lines that the passages with one of ``keys`` cover."""
+    covering = F.filter(passages, lambda p: F.array_contains(keys, p["key"]))
+    return F.array_distinct(F.flatten(F.transform(covering, lambda p: F.sequence(p["first"], p["first"] + p["size"] - 1))))
+
+
 def _window_hashes(words: Column) -> Column:
     """A hash per window of ``WINDOW`` words, none for shorter texts."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
@@ -97,8 +124,8 @@ def measure(docs: DataFrame) -> DataFrame:
     """Per document its own measures and its lines.
 
     Returns row (a number of its own), doc_id, host, n_words, word_chars,
-    n_symbols, n_dup_lines, n_repeat_words, base_failed and lines (key, words,
-    head, tail).
+    n_symbols, n_dup_lines, n_repeat_words, base_failed, lines (key, words,
+    head, tail) and passages (key, first, size).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
@@ -123,7 +150,7 @@ def measure(docs: DataFrame) -> DataFrame:
         "lines",
     )
     repeats = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return rows.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repeats)
+    return rows.withColumns({"base_failed": (F.col("n_words") < MIN_WORDS) | repeats, "passages": _passages(F.col("lines"))})
 
 
 def _families(measured: DataFrame, shared: DataFrame) -> DataFrame:
@@ -134,10 +161,9 @@ def _families(measured: DataFrame, shared: DataFrame) -> DataFrame:
     a much copied text have no such lines: they get no row here.
     """
     frequent = shared.groupBy("row").agg(F.collect_set("key").alias("frequent"))
-    lines = measured.select("row", "host", "lines").join(frequent, "row")
-    lines = lines.select("row", "host", "frequent", F.explode("lines").alias("line")).select(
-        "row", "host", "line.head", "line.tail", F.array_contains("frequent", F.col("line.key")).alias("known")
-    )
+    lines = measured.select("row", "host", "lines", "passages").join(frequent, "row")
+    lines = lines.select("row", "host", _places(F.col("passages"), F.col("frequent")).alias("places"), F.posexplode("lines").alias("place", "line"))
+    lines = lines.select("row", "host", "line.head", "line.tail", F.array_contains("places", F.col("place")).alias("known"))
     ends = lines.where("known").select("host", F.explode(F.array("head", "tail")).alias("end")).distinct()
     own = lines.where("not known")
     for end in ("head", "tail"):
@@ -146,47 +172,56 @@ def _families(measured: DataFrame, shared: DataFrame) -> DataFrame:
 
 
 def boilerplate(measured: DataFrame) -> DataFrame:
-    """Lines found on too many different documents of a host: (row, removed_lines).
+    """Passages found on too many different documents of a host: (row, removed_passages).
 
     Close copies of one document count once, so a much copied text isn't taken
     for boilerplate.
     """
-    lines = measured.where("doc_id is not null").select("host", "row", F.explode(F.array_distinct("lines")).alias("line"))
-    lines = lines.where(F.col("line.words") >= MIN_LINE_WORDS).select("host", "row", F.col("line.key").alias("key"))
-    limits = measured.groupBy("host").agg(F.greatest(F.lit(MAX_LINE_DOCUMENTS), F.count("*") * MAX_LINE_SHARE).alias("most"))
-    often = lines.groupBy("host", "key").agg(F.count("*").alias("docs")).where(F.col("docs") > MAX_LINE_DOCUMENTS)
-    often = often.join(limits, "host").where("docs > most").select("host", "key", "most")
-    shared = saved(lines.join(often, ["host", "key"]), "frequent")
-    families = shared.join(_families(measured, shared), "row", "left").groupBy("host", "key", "most", F.coalesce("family", F.lit(0)).alias("family"))
-    families = families.agg(F.count("*").alias("docs")).groupBy("host", "key", "most").agg(F.count("*").alias("families"), F.sum("docs").alias("docs"))
-    found = families.where((F.col("families") > F.col("most")) & (F.col("families") >= MIN_DIFFERENT * F.col("docs")))
-    return shared.join(found.select("host", "key"), ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("removed_lines"))
+    passages = measured.where("doc_id is not null").select("host", "row", F.explode(F.array_distinct("passages.key")).alias("key"))
+    often = passages.groupBy("host", "key").agg(F.count("*").alias("docs")).where(F.col("docs") > MAX_LINE_DOCUMENTS)
+    shared = saved(passages.join(often.select("host", "key"), ["host", "key"]), "frequent")
+    families = shared.join(_families(measured, shared), "row", "left").groupBy("host", "key", F.coalesce("family", F.lit(0)).alias("family"))
+    families = families.agg(F.count("*").alias("docs")).groupBy("host", "key").agg(F.count("*").alias("families"), F.sum("docs").alias("docs"))
+    found = families.where((F.col("families") > MAX_LINE_DOCUMENTS) & (F.col("families") >= MIN_DIFFERENT * F.col("docs")))
+    return shared.join(found.select("host", "key"), ["host", "key"]).groupBy("row").agg(F.collect_set("key").alias("removed_passages"))
 
 
 def judge(docs: DataFrame) -> DataFrame:
     """Measures and verdict per document of ``docs`` (doc_id, text, source).
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
-    base_failed, kept, n_words_left and removed_lines (keys of the lines taken
-    out).  Null and empty texts have no words and fail.  Documents without a
+    base_failed, kept, n_words_left and removed_passages (keys of the
+    passages taken out).  Null and empty texts have no words and fail.  Documents without a
     source share one host.  Rows that share a doc_id are judged one by one; rows
     without one are judged on their own measures only.  An empty table gives an
     empty result.
     """
     measured = saved(measure(docs), "measures")
     judged = measured.join(boilerplate(measured), "row", "left")
-    left = F.filter("lines", lambda line: ~F.array_contains("removed_lines", line["key"]))
-    words_left = F.aggregate(left, F.lit(0).cast("long"), lambda n, line: n + line["words"])
-    judged = judged.withColumn("n_words_left", F.when(F.col("removed_lines").isNull(), F.col("n_words")).otherwise(words_left))
+    places = _places(F.col("passages"), F.col("removed_passages"))
+    removed_words = F.aggregate(places, F.lit(0).cast("long"), lambda n, i: n + F.get("lines", i)["words"])
+    judged = judged.withColumn("n_words_left", F.col("n_words") - F.coalesce(removed_words, F.lit(0)))
     return judged.select(
         "doc_id",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & (F.col("n_words_left") >= MIN_WORDS_LEFT * F.col("n_words"))).alias("kept"),
         "n_words_left",
-        "removed_lines",
+        "removed_passages",
     )
 
 
+def _without_passages(docs: DataFrame) -> DataFrame:
+    """Take the lines that the passages ``removed_now`` cover out of ``text``; blank lines stay."""
+    docs = docs.withColumn("all_lines", F.when(F.col("removed_now").isNotNull(), F.split("text", "\n")))
+    placed = F.transform("all_lines", lambda line, i: F.struct(line.alias("line"), i.alias("place")))
+    docs = docs.withColumn("full", F.filter(placed, lambda p: F.translate(p["line"], _SPACES, "") != ""))
+    docs = _with_lines(docs.withColumn("full_lines", F.col("full.line"))).withColumn("passages", _passages(F.col("lines")))
+    places = _places(F.col("passages"), F.col("removed_now"))
+    docs = docs.withColumn("gone", F.transform(places, lambda i: F.get("full", i)["place"]))
+    left = F.filter("all_lines", lambda line, i: ~F.array_contains("gone", i))
+    return docs.withColumn("text", F.when(F.size("gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
+
+
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass, with every column, less their boilerplate lines.
 
@@ -195,15 +230,14 @@ def keep_good(docs: DataFrame) -> DataFrame:
     their own.
     """
     verdicts = judge(docs).where("kept").groupBy(F.col("doc_id").alias("judged_id"))
-    removed = F.flatten(F.collect_set("removed_lines"))
+    removed = F.flatten(F.collect_set("removed_passages"))
     verdicts = verdicts.agg(F.when(F.size(removed) > 0, removed).alias("removed_now"))
     kept = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id")))
-    lines = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("removed_now", _line_key(line)))
-    text = F.when(F.col("removed_now").isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
-    kept = kept.withColumn("text", text).select(*docs.columns)
+    kept = _without_passages(kept.select(F.struct(*docs.columns).alias("doc"), "text", "removed_now"))
+    kept = kept.select(*(F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
 def run_quality_rules(spark, sf_dir: str) -> DataFrame:
     """Judge every document of the documents table."""
-    return judge(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("removed_lines")
+    return judge(spark.read.parquet(f"{sf_dir}/documents.parquet")).drop("removed_passages")
