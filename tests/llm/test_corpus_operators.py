@@ -230,6 +230,14 @@ def test_near_vectors_match_all_pairs(spark):
     assert all(r.kept == (r.component_id == i) for i, r in found.items())
 
 
+def test_tight_groups_with_links_between_them_are_one(spark):
+    pick = np.random.default_rng(5)
+    centres = np.eye(32)[0], 0.95 * np.eye(32)[0] + np.sqrt(1 - 0.95**2) * np.eye(32)[1]
+    rows = [(20 * g + i, (centre + 0.002 * pick.standard_normal(32)).tolist(), 1) for g, centre in enumerate(centres) for i in range(20)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
+
+
 def test_archives_round_trip(spark):
     same = "é" * 80
     rows = [(5, "http://a/x y", same), (2, "http://b/", same), (9, None, None), (7, "u", "short"), (8, "u", "short"), (10, "u", "\r\n\r\nWARC/1.1\r\n\r\n" * 20)]

@@ -3,9 +3,11 @@
 NN-descent rests on one idea: a neighbour of a neighbour is likely a neighbour.
 Equal vectors are merged first.  A few random partitions give every vector its
 first neighbours; rounds of comparing the neighbours of each vector with each
-other improve them.  Where near vectors outnumber a neighbour list, the list is
-enlarged to the whole group that links connect.  An audit compares a sample
-with all vectors and asks for a denser start if links were missed.
+other improve them.  Vectors that links connect form a group, inside which all
+pairs are compared.  Lists then start again with neighbours outside the own
+group, until none of those is near: a tight group can't hide its surroundings.
+An audit compares a sample with all vectors and asks for a denser start if links
+were missed.
 """
 
 from __future__ import annotations
@@ -43,28 +45,28 @@ _EDGES = "a long, b long, cosine double"
 
 def _units(vectors: pa.Array) -> np.ndarray:
     """Rows of unit length in double precision; all vectors of a block have one length."""
-    found = np.array(vectors.to_pylist(), float)
+    found = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
     return found / np.linalg.norm(found, axis=1, keepdims=True)
 
 
-def _nearest(nodes: np.ndarray, units: np.ndarray) -> list[tuple[int, int, float]]:
-    """For each vector its nearest others among those given."""
+def _nearest(nodes: np.ndarray, groups: np.ndarray, units: np.ndarray) -> list[tuple[int, int, float]]:
+    """For each vector its nearest ones of other groups among those given."""
     cosines = units @ units.T
-    np.fill_diagonal(cosines, -2)
+    cosines[groups[:, None] == groups] = -2
     count = min(NEIGHBOURS, len(nodes) - 1)
     best = np.argpartition(-cosines, count - 1, axis=1)[:, :count] if count > 0 else np.zeros((len(nodes), 0), int)
-    return [(nodes[i], nodes[j], float(cosines[i, j])) for i, row in enumerate(best) for j in row if nodes[i] != nodes[j]]
+    return [(nodes[i], nodes[j], float(cosines[i, j])) for i, row in enumerate(best) for j in row if groups[i] != groups[j]]
 
 
 def _compare(groups: DataFrame) -> DataFrame:
-    """Nearest neighbours inside each row's ``members`` (node, vector)."""
+    """Nearest neighbours inside each row's ``members`` (node, component, vector)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             edges = []
             for members in batch.column("members"):
                 fields = members.values
-                edges += _nearest(fields.field("node").to_numpy(), _units(fields.field("vector")))
+                edges += _nearest(fields.field("node").to_numpy(), fields.field("component").to_numpy(), _units(fields.field("vector")))
             columns = list(zip(*edges)) or [[], [], []]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))], ["a", "b", "cosine"])
 
@@ -72,10 +74,10 @@ def _compare(groups: DataFrame) -> DataFrame:
 
 
 def _grouped(members: DataFrame, *keys: str) -> DataFrame:
-    """Collect (node, vector) by ``keys``; groups beyond ``BLOCK`` are dealt into several."""
+    """Collect (node, component, vector) by ``keys``; groups beyond ``BLOCK`` are dealt into several."""
     sizes = members.groupBy(*keys).agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     dealt = members.join(sizes, list(keys)).withColumn("part", F.pmod(F.xxhash64("node", *keys), F.col("parts")))
-    return dealt.groupBy(*keys, "part").agg(F.collect_list(F.struct("node", "vector")).alias("members"))
+    return dealt.groupBy(*keys, "part").agg(F.collect_list(F.struct("node", "component", "vector")).alias("members"))
 
 
 def _best(edges: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def _best(edges: DataFrame) -> DataFrame:
     return edges.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def _first_neighbours(vectors: DataFrame, total: int, partitions: int) -> DataFrame:
+def _first_neighbours(vectors: DataFrame, total: int, partitions: int, turn: int) -> DataFrame:
     """Neighbours from random partitions: vectors on the same side of several random planes."""
     planes = max(0, int(np.ceil(np.log2(max(total, 1) / BLOCK))))
 
@@ -93,26 +95,30 @@ def _first_neighbours(vectors: DataFrame, total: int, partitions: int) -> DataFr
             codes = []
             for row in batch.column("vector").to_pylist():
                 if len(row) not in normals:
-                    normals[len(row)] = np.random.default_rng(len(row)).standard_normal((partitions * planes, len(row)))
+                    normals[len(row)] = np.random.default_rng([len(row), turn]).standard_normal((partitions * planes, len(row)))
                 bits = (normals[len(row)] @ np.array(row, float) > 0).reshape(partitions, planes)
                 codes.append((bits @ (1 << np.arange(planes))).astype(np.int64).tolist())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64()))], [*batch.schema.names, "codes"])
 
-    rows = vectors.select("kind", "node", "vector").mapInArrow(sides, "kind string, node long, vector array<double>, codes array<long>")
-    rows = rows.select("kind", "node", "vector", F.posexplode("codes").alias("partition", "code"))
+    rows = vectors.select("kind", "node", "component", "vector")
+    rows = rows.mapInArrow(sides, "kind string, node long, component long, vector array<double>, codes array<long>")
+    rows = rows.select("kind", "node", "component", "vector", F.posexplode("codes").alias("partition", "code"))
     return _best(_compare(_grouped(rows, "kind", "partition", "code")))
 
 
 def _refined(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     """One round: compare the neighbours of each vector, in both directions, with each other."""
     both = graph.select("a", "b").union(graph.select("b", "a")).distinct().union(vectors.select("node", "node"))
-    near = both.toDF("centre", "node").join(vectors.select("node", "vector"), "node")
+    near = both.toDF("centre", "node").join(vectors.select("node", "component", "vector"), "node")
     return _best(graph.union(_compare(_grouped(near, "centre"))))
 
 
-def neighbour_graph(vectors: DataFrame, total: int, partitions: int) -> DataFrame:
-    """The refined lists (a, b, cosine) of ``vectors`` (kind, node, vector); neighbours are of one kind."""
-    graph = saved(_first_neighbours(vectors, total, partitions), "neighbours")
+def neighbour_graph(vectors: DataFrame, total: int, partitions: int, turn: int = 0) -> DataFrame:
+    """The refined lists (a, b, cosine) of ``vectors`` (kind, node, component, vector).
+
+    Neighbours are of one kind and of different components; every ``turn`` has random partitions of its own.
+    """
+    graph = saved(_first_neighbours(vectors, total, partitions, turn), "neighbours")
     for _ in range(MOST_ROUNDS):
         better = saved(_refined(graph, vectors), "neighbours")
         new = better.join(graph, ["a", "b"], "left_anti").count()
@@ -122,13 +128,31 @@ def neighbour_graph(vectors: DataFrame, total: int, partitions: int) -> DataFram
     return graph
 
 
-def _group_links(vectors: DataFrame, groups: DataFrame) -> DataFrame:
+def _joined(vectors: DataFrame, links: DataFrame) -> DataFrame:
+    """Unite the components of ``vectors`` that ``links`` (a, b) connect."""
+    found = components(links.select("a", "b").union(vectors.where("node <> component").select("node", "component")))
+    vectors = vectors.withColumnRenamed("component", "before").join(found, "node", "left")
+    return saved(vectors.withColumn("component", F.coalesce("component", "before")).drop("before"), "vectors")
+
+
+def _connected(vectors: DataFrame, total: int, partitions: int) -> DataFrame:
+    """Unite components until no vector lists a near one of another component."""
+    turn = 0
+    while True:
+        links = neighbour_graph(vectors, total, partitions, partitions + turn).where(F.col("cosine") >= THRESHOLD)
+        if links.isEmpty():
+            return vectors
+        vectors, turn = _joined(vectors, links), turn + 1
+
+
+def _group_links(vectors: DataFrame) -> DataFrame:
     """Links per vector inside its group: (node, links), every copy counted.
 
     Large groups are compared in a grid of blocks, so no task holds more than two.
     """
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / GROUP_BLOCK).alias("blocks"))
-    members = vectors.join(groups, "node").join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    sizes = vectors.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
+    sizes = sizes.select("component", F.ceil(F.col("size") / GROUP_BLOCK).alias("blocks"))
+    members = vectors.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     columns = ["component", "node", "vector", "copies"]
     rows = members.select(*columns, F.col("own").alias("row"), every.alias("column"), F.lit(True).alias("counts"))
@@ -189,17 +213,16 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     kind = F.when(usable(F.col("vector")) & F.col("vec_id").isNotNull(), F.concat_ws("/", F.size("vector"), "label"))
     rows = rows.withColumn("kind", F.when(F.col("label").isNotNull(), kind))
     same = rows.where("kind is not null").groupBy("kind", "vector")
-    vectors = saved(same.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    vectors = saved(same.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("component", F.col("node")), "vectors")
     total, partitions = vectors.count(), PARTITIONS
     while True:
-        graph = neighbour_graph(vectors, total, partitions)
-        found = components(graph.where(F.col("cosine") >= THRESHOLD).select("a", "b"))
-        links = saved(_group_links(vectors, found), "links")
+        vectors = _connected(vectors, total, partitions)
+        links = saved(_group_links(vectors), "links")
         if partitions >= MOST_PARTITIONS or _recall(vectors, links, total) >= RECALL:
             break
         partitions *= 2
-    known = vectors.join(found, "node", "left").join(links, "node", "left").select(
-        "kind", "vector", F.coalesce("component", "node").alias("component"), (F.coalesce("links", "copies") - 1).alias("links")
+    known = vectors.join(links, "node", "left").select(
+        "kind", "vector", "component", (F.coalesce("links", "copies") - 1).alias("links")
     )
     known = known.where("links > 0")
     joined = rows.join(known, ["kind", "vector"], "left")
