@@ -238,6 +238,18 @@ def test_tight_groups_with_links_between_them_are_one(spark):
     assert {(r.n_links, r.component_id) for r in found} == {(39, 0)}
 
 
+def test_audit_finds_rare_links_beside_a_large_group(spark, monkeypatch):
+    """Neighbour lists that find nothing: only the audit can connect the pairs."""
+    monkeypatch.setattr(near_vectors, "_connected", lambda vectors, total, partitions: vectors)
+    monkeypatch.setattr(near_vectors, "DRAWN", 100)
+    pick = np.random.default_rng(6)
+    centre, singles = pick.standard_normal(32), pick.standard_normal((40, 32))
+    rows = [(i, (centre + 0.02 * pick.standard_normal(32)).tolist(), 1) for i in range(150)]
+    rows += [(1000 + 2 * i + k, (single + 0.02 * k).tolist(), 1) for i, single in enumerate(singles) for k in (0, 1)]
+    found = near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (149, 0) if i < 1000 else (1, i - i % 2) for i, _, _ in rows}
+
+
 def test_archives_round_trip(spark):
     same = "é" * 80
     rows = [(5, "http://a/x y", same), (2, "http://b/", same), (9, None, None), (7, "u", "short"), (8, "u", "short"), (10, "u", "\r\n\r\nWARC/1.1\r\n\r\n" * 20)]

@@ -6,8 +6,8 @@ first neighbours; rounds of comparing the neighbours of each vector with each
 other improve them.  Vectors that links connect form a group, inside which all
 pairs are compared.  Lists then start again with neighbours outside the own
 group, until none of those is near: a tight group can't hide its surroundings.
-An audit compares a sample with all vectors and asks for a denser start if links
-were missed.
+An audit compares drawn vectors with all others.  It goes on, in the end through
+all vectors, until enough groups were seen and hardly any had missed a link.
 """
 
 from __future__ import annotations
@@ -33,11 +33,13 @@ GROUP_BLOCK = 2_000
 #: Rounds end when less than this share of the lists changes.
 SETTLED = 0.02
 MOST_ROUNDS = 4
-#: Random partitions at first; doubled until the audit is passed.
+#: Random partitions at first; doubled while the audit finds too many missed links.
 PARTITIONS = 6
 MOST_PARTITIONS = 48
-#: Vectors that the audit compares with all others, on average, and the share of links it asks for.
-AUDITED = 400
+#: Vectors that the audit compares with all others at once, on average.
+DRAWN = 10_000
+#: Groups with links that it must see, each counted once per draw, and the share without a missed link.
+GROUPS_SEEN = 400
 RECALL = 0.99
 
 _EDGES = "a long, b long, cosine double"
@@ -168,29 +170,51 @@ def _group_links(vectors: DataFrame) -> DataFrame:
     return cells.groupBy("node").agg(F.sum("links").alias("links"))
 
 
-def _recall(vectors: DataFrame, links: DataFrame, total: int) -> float:
-    """The share of a sample's links, found by comparing it with all vectors, that ``links`` has."""
-    chosen = F.pmod(F.xxhash64("node", F.lit(3)), F.lit(max(1, total // AUDITED))) == 0
-    sample = vectors.where(chosen).select("kind", "node", "vector").toPandas()
-    if sample.empty:
-        return 1.0
-    kinds, nodes = sample["kind"].to_numpy(), sample["node"].to_numpy()
-    units = {k: (nodes[kinds == k], np.array(sample["vector"][kinds == k].tolist(), float)) for k in set(kinds)}
-    units = {k: (n, u / np.linalg.norm(u, axis=1, keepdims=True)) for k, (n, u) in units.items()}
-    shared = vectors.sparkSession.sparkContext.broadcast(units)  # about AUDITED vectors
+def _drawn_links(vectors: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Components (a, b) with a link from a vector of ``drawn`` to another one of ``vectors``; a and b can be the same."""
+    asked = drawn.select("kind", "node", "component", "vector").toArrow().combine_chunks()  # about DRAWN vectors
+    kinds = np.array(asked.column("kind").to_pylist(), object)
+    parts = {k: asked.filter(pa.array(kinds == k)) for k in set(kinds)}
+    units = {k: (p["node"].to_numpy(), p["component"].to_numpy(), _units(p["vector"].combine_chunks())) for k, p in parts.items()}
+    shared = vectors.sparkSession.sparkContext.broadcast(units)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kind, copies = np.array(batch.column("kind").to_pylist(), object), batch.column("copies").to_numpy()
-            for k in set(kind) & set(shared.value):
-                ids, asked = shared.value[k]
-                near = asked @ _units(batch.column("vector").filter(pa.array(kind == k))).T >= THRESHOLD
-                yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(near @ copies[kind == k], pa.int64())], ["node", "true"])
+            for part in (batch.slice(i, 1_000) for i in range(0, len(batch), 1_000)):
+                kind = np.array(part.column("kind").to_pylist(), object)
+                for k in set(kind) & set(shared.value):
+                    nodes, groups, asked = shared.value[k]
+                    rows = part.filter(pa.array(kind == k))
+                    near = asked @ _units(rows.column("vector")).T >= THRESHOLD
+                    a, b = np.nonzero(near & (nodes[:, None] != rows.column("node").to_numpy()))
+                    pairs = np.unique(np.stack([groups[a], rows.column("component").to_numpy()[b]]), axis=1)
+                    yield pa.RecordBatch.from_arrays([pa.array(pairs[0], pa.int64()), pa.array(pairs[1], pa.int64())], ["a", "b"])
 
-    true = vectors.select("kind", "vector", "copies").mapInArrow(count, "node long, true long").groupBy("node").agg(F.sum("true").alias("true"))
-    both = true.join(vectors.select("node", "copies"), "node").join(links, "node", "left")
-    found, all_links = both.agg(F.sum(F.coalesce("links", "copies") - 1), F.sum(F.col("true") - 1)).first()
-    return 1.0 if not all_links else found / all_links
+    return vectors.select("kind", "node", "component", "vector").mapInArrow(compare, "a long, b long").distinct()
+
+
+def _audited(vectors: DataFrame, total: int) -> DataFrame:
+    """Unite all components that links connect, as far as the audit can tell.
+
+    Vectors are drawn without repeats, so an audit that never sees enough groups
+    ends as an exact search.
+    """
+    partitions, seen, missed = PARTITIONS, 0, 0
+    vectors = _connected(vectors, total, partitions)
+    draws = -(-total // DRAWN)
+    for draw in range(draws):
+        links = saved(_drawn_links(vectors, vectors.where(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(draws)) == draw)), "audit")
+        groups, wrong = links.agg(F.countDistinct("a"), F.countDistinct(F.when(F.col("a") != F.col("b"), F.col("a")))).first()
+        seen, missed = seen + groups, missed + wrong
+        if wrong:
+            vectors = _joined(vectors, links)
+        if missed <= (1 - RECALL) * seen:
+            if seen >= GROUPS_SEEN:
+                break
+        elif partitions < MOST_PARTITIONS and draw < draws - 1:
+            partitions, seen, missed = 2 * partitions, 0, 0
+            vectors = _connected(vectors, total, partitions)
+    return vectors
 
 
 def usable(vector: Column) -> Column:
@@ -214,14 +238,8 @@ def near_vectors(embeddings: DataFrame) -> DataFrame:
     rows = rows.withColumn("kind", F.when(F.col("label").isNotNull(), kind))
     same = rows.where("kind is not null").groupBy("kind", "vector")
     vectors = saved(same.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")).withColumn("component", F.col("node")), "vectors")
-    total, partitions = vectors.count(), PARTITIONS
-    while True:
-        vectors = _connected(vectors, total, partitions)
-        links = saved(_group_links(vectors), "links")
-        if partitions >= MOST_PARTITIONS or _recall(vectors, links, total) >= RECALL:
-            break
-        partitions *= 2
-    known = vectors.join(links, "node", "left").select(
+    vectors = _audited(vectors, vectors.count())
+    known = vectors.join(_group_links(vectors), "node", "left").select(
         "kind", "vector", "component", (F.coalesce("links", "copies") - 1).alias("links")
     )
     known = known.where("links > 0")
