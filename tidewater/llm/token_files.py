@@ -8,6 +8,7 @@ checkpoints decode side by side, each id with one look into a table.
 
 from __future__ import annotations
 
+import functools
 import os
 import re
 import struct
@@ -31,14 +32,15 @@ LONGEST = 18
 #: Ids between two checkpoints, and ids after which a frame is closed.
 BLOCK = 256
 FRAME = 1 << 20
-#: Bytes after which a file is closed, and text that a task remembers the ids of.
+#: Bytes after which a file is closed, and characters that a worker remembers the ids of.
 FILE_BYTES = 1 << 28
-REMEMBERED = 1 << 25
+REMEMBERED = 1 << 23
 SUFFIX = ".ids"
 LENGTHS = "code-lengths"
 
 _HEADER = "<5q"
 _GAP = re.compile(r" (?=\S)")
+_ODD_GAP = re.compile(r" (?:\s|\Z)")
 
 
 class TextEncoder:
@@ -76,9 +78,9 @@ class TextEncoder:
         """Per text its ids as little-endian unsigned 32-bit integers."""
         if self.remembered > REMEMBERED:
             self.known, self.remembered = {}, 0
-        cut = [_GAP.split(text) for text in texts]
+        cut = [_GAP.split(text) if _ODD_GAP.search(text) else text.split(" ") for text in texts]
         new, size = [], 0
-        for part in {part for parts in cut for part in parts[1:]} - self.known.keys():
+        for part in set().union(*(parts[1:] for parts in cut)).difference(self.known):
             new.append(part)
             size += len(part)
             if size > FRAME:
@@ -92,6 +94,12 @@ class TextEncoder:
         return [self._ids(parts[0]).tobytes() + b"".join(map(known, parts[1:])) for parts in cut]
 
 
+@functools.cache
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of this process, which keeps what it remembers from one task to the next."""
+    return TextEncoder(path)
+
+
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
     """Code length per id that makes the counted ids shortest in total, none above ``longest``; 0 for ids without a count.
 
@@ -176,7 +184,7 @@ def encode_in_order(docs: DataFrame, path: str, end: int = END) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, before, last = TextEncoder(path), 0, struct.pack("<I", end)
+        encoder, before, last = text_encoder(path), 0, struct.pack("<I", end)
         for whole in batches:
             for batch in (whole.slice(at, 1000) for at in range(0, whole.num_rows, 1000)):
                 ids = [packed + last for packed in encoder.encode(batch.column("text").to_pylist())]
