@@ -62,7 +62,7 @@ class TextEncoder:
         self.remembered = 0
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def _learn(self, parts: list[str]) -> None:
         """Encode new parts together and cut their ids apart by the bytes that the tokens stand for."""
