@@ -38,6 +38,7 @@ CASES = {
     "station_info_fields": (stations.run_info_fields, stations_sql.STATION_INFO_FIELDS_SQL),
     "station_availability": (stations.run_availability, stations_sql.STATION_AVAILABILITY_SQL),
     "station_daily_empty": (stations.run_daily_empty, stations_sql.STATION_DAILY_EMPTY_SQL),
+    "station_fill_history": (stations.run_fill_history, stations_sql.STATION_FILL_HISTORY_SQL),
     "station_empty_spells": (stations.run_empty_spells, stations_sql.STATION_EMPTY_SPELLS_SQL),
 }
 

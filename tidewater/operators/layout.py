@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from contextlib import contextmanager
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -24,6 +24,6 @@ def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK) ->
         kept.unpersist()
 
 
-def resize(df: DataFrame, n: int, shuffle: bool = True) -> DataFrame:
-    """Change to ``n`` partitions: a round-robin shuffle, or merging without one."""
-    return df.repartition(n) if shuffle else df.coalesce(n)
+def resize(df: DataFrame, n: int, shuffle: bool = True, by: Sequence[str] = ()) -> DataFrame:
+    """Change to ``n`` partitions: a round-robin shuffle, one that keeps rows equal in ``by`` together, or merging without one."""
+    return df.repartition(n, *by) if shuffle else df.coalesce(n)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.numeric import half_up
 from tidewater.functions.temporal import epoch_to_wall_clock
 from tidewater.functions.variant import count_field, elements, field, keyed_value, parse
+from tidewater.operators.asof import asof_join
 from tidewater.operators.clean import dedup
 from tidewater.operators.relational import lookup
 from tidewater.sources.io import load_table, write_table
@@ -165,3 +166,19 @@ def empty_spells(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
 
 def run_empty_spells(spark: SparkSession, root: str) -> DataFrame:
     return empty_spells(*tables(spark, root))
+
+
+def fill_history(status_docs: DataFrame, info_docs: DataFrame) -> DataFrame:
+    """How full every station was at each reading, by the description that was valid then.
+
+    A later new name or capacity doesn't change earlier rows.  A reading older
+    than any description of its station keeps nulls.
+    """
+    readings = flatten(status_docs).select("station_id", "fetched_at", "bikes")
+    described = asof_join(readings, info_entries(info_docs), "station_id", "fetched_at", ["name", "capacity"], "described_at")
+    filled = F.when(F.col("capacity") > 0, half_up(F.col("bikes") * F.lit(100.0) / F.col("capacity"), 1))
+    return described.select("station_id", "fetched_at", "described_at", "name", "capacity", "bikes", filled.alias("fill_pct"))
+
+
+def run_fill_history(spark: SparkSession, root: str) -> DataFrame:
+    return fill_history(*tables(spark, root))

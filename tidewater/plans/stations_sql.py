@@ -106,3 +106,16 @@ SELECT e.station_id, n.name, started_at, ended_at, readings,
        CAST(ROUND(CAST(date_diff('microsecond', started_at, ended_at) / 60e6::DOUBLE AS DECIMAL(30, 8)), 1) AS DOUBLE) AS minutes
 FROM ended e LEFT JOIN names n ON n.station_id = e.station_id
 """
+
+# Every reading with the latest description of its station that isn't later.
+STATION_FILL_HISTORY_SQL = f"""
+WITH {STATUS_ENTRIES_CTE}, {INFO_ENTRIES_CTE},
+described AS (
+    SELECT station_id, fetched_at, max({{'name': name, 'capacity': capacity}}) AS d
+    FROM info_entries WHERE station_id IS NOT NULL GROUP BY station_id, fetched_at
+)
+SELECT s.station_id, s.fetched_at, i.fetched_at AS described_at, i.d.name AS name, i.d.capacity AS capacity, s.bikes,
+       CASE WHEN i.d.capacity > 0
+            THEN CAST(ROUND(CAST(s.bikes * 100.0::DOUBLE / i.d.capacity AS DECIMAL(30, 8)), 1) AS DOUBLE) END AS fill_pct
+FROM status_entries s ASOF LEFT JOIN described i ON s.station_id = i.station_id AND s.fetched_at >= i.fetched_at
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tidewater.functions import (
     bucket,
@@ -39,7 +40,9 @@ from tidewater.operators.windows import (
     with_change,
     with_next,
 )
-from tidewater.sources.io import load_table, write_table
+from tidewater.sources import schemas
+from tidewater.sources.compaction import compact
+from tidewater.sources.io import load_table, read_parquet, write_table
 from tidewater.workspace import checkpoint_root, fresh_dir
 
 PICKUP = "tpep_pickup_datetime"
@@ -669,7 +672,7 @@ def run_medallion(spark: SparkSession, raw_trips: str, zones_csv: str, root: str
     aggregate with names, borough totals joined from it, and the three dearest
     trips of each zone.  Returns the per-zone aggregate read back from gold.
     """
-    from tidewater.sources.io import read_csv, read_parquet, write_results, write_table
+    from tidewater.sources.io import read_csv, write_results
 
     base = root.rstrip("/")
     raw = read_parquet(spark, raw_trips)
@@ -693,7 +696,7 @@ def run_zone_revenue(spark: SparkSession, root: str, top: int = 10) -> DataFrame
 
 def zone_revenue_from_files(spark: SparkSession, trips_path: str, zones_csv: str, top: int = 10) -> DataFrame:
     """The flagship report from trip Parquet files and a zone CSV with a header."""
-    from tidewater.sources.io import read_csv, read_parquet
+    from tidewater.sources.io import read_csv
 
     return zone_revenue(read_parquet(spark, trips_path), read_csv(spark, zones_csv), top)
 
@@ -732,3 +735,21 @@ def run_zone_profile(spark: SparkSession, root: str, unlisted_out: str | None =
     named, unlisted = zone_profile(*_tz(spark, root))
     write_table(unlisted, unlisted_out or fresh_dir(spark, "unlisted-zones"), "parquet")
     return named
+
+
+DAILY_SCHEMA = StructType([*schemas.TAXI_TRIPS.fields, StructField("pickup_date", DateType())])
+
+
+def daily_files(trips: DataFrame) -> DataFrame:
+    """Trips, revenue and data files per pickup date of a dataset with a folder per date."""
+    per_file = trips.groupBy("pickup_date", F.col("_metadata.file_path").alias("file")).agg(
+        F.count(F.lit(1)).alias("n"), money_sum("total_amount").alias("money")
+    )
+    per_date = per_file.groupBy("pickup_date").agg(F.sum("n").alias("trips"), F.sum("money").alias("money"), F.count(F.lit(1)).alias("files"))
+    return per_date.select("pickup_date", "trips", F.round("money", 2).cast("double").alias("revenue"), "files")
+
+
+def run_compaction(spark: SparkSession, path: str, max_rows: int = 100_000, staging: str | None = None) -> DataFrame:
+    """Merge the small files of a trip dataset with a folder per pickup date; report what each date then holds."""
+    compact(spark, path, DAILY_SCHEMA, "pickup_date", max_rows, staging or fresh_dir(spark, "compaction"))
+    return daily_files(read_parquet(spark, path, DAILY_SCHEMA))

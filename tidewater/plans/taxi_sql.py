@@ -371,3 +371,10 @@ LEFT JOIN (SELECT * FROM taxi_trips WHERE passenger_count > 0 AND trip_distance
   ON t.pulocationid = z.locationid
 GROUP BY z.n, z.locationid, z.borough, z.zone
 """
+
+# Trips and revenue per pickup date, which no change of the files may alter.
+DAILY_TRIPS_SQL = """
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips,
+       CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
+FROM taxi_trips GROUP BY 1
+"""
