@@ -20,10 +20,14 @@ def _col(c: Column | str) -> Column:
 _EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
+def wall_clock_micros(c: Column | str) -> Column:
+    """Microseconds from 1970-01-01 to a zone-less timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(c).cast("timestamp_ntz"))
+
+
 def epoch_seconds(c: Column | str) -> Column:
     """Whole seconds since 1970-01-01 of a zone-less timestamp (floored)."""
-    micros = F.timestamp_diff("MICROSECOND", F.expr(_EPOCH_NTZ), _col(c).cast("timestamp_ntz"))
-    return F.floor(micros / F.lit(1_000_000))
+    return F.floor(wall_clock_micros(c) / F.lit(1_000_000))
 
 
 def seconds_between(start: Column | str, end: Column | str) -> Column:
@@ -43,3 +47,8 @@ def minutes_between(start: Column | str, end: Column | str, places: int | None =
 def epoch_to_wall_clock(c: Column | str) -> Column:
     """Epoch seconds as the UTC wall-clock time, zone-less (``TIMESTAMP_NTZ``)."""
     return F.timestamp_add("SECOND", _col(c), F.expr(_EPOCH_NTZ))
+
+
+def micros_to_wall_clock(c: Column | str) -> Column:
+    """The zone-less timestamp so many microseconds after 1970-01-01."""
+    return F.timestamp_add("MICROSECOND", _col(c), F.expr(_EPOCH_NTZ))

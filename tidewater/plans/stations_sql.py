@@ -119,3 +119,29 @@ SELECT s.station_id, s.fetched_at, i.fetched_at AS described_at, i.d.name AS nam
             THEN CAST(ROUND(CAST(s.bikes * 100.0::DOUBLE / i.d.capacity AS DECIMAL(30, 8)), 1) AS DOUBLE) END AS fill_pct
 FROM status_entries s ASOF LEFT JOIN described i ON s.station_id = i.station_id AND s.fetched_at >= i.fetched_at
 """
+
+# Spells without bikes that lasted three hours, as far as the feed has got.
+STATION_EMPTY_ALERTS_SQL = f"""
+WITH {STATUS_ENTRIES_CTE},
+readings AS (SELECT station_id, fetched_at, bikes FROM status_entries WHERE bikes IS NOT NULL AND station_id IS NOT NULL),
+starts AS (
+    SELECT station_id, fetched_at AS empty_since, fetched_at + INTERVAL 180 MINUTE AS alert_at
+    FROM (SELECT *, LAG(bikes) OVER (PARTITION BY station_id ORDER BY fetched_at, bikes) AS before FROM readings)
+    WHERE bikes = 0 AND (before IS NULL OR before > 0)
+)
+SELECT station_id, empty_since, alert_at FROM starts s
+WHERE alert_at <= (SELECT MAX(fetched_at) FROM status_docs)
+  AND NOT EXISTS (
+      SELECT 1 FROM readings r
+      WHERE r.station_id = s.station_id AND r.bikes > 0 AND r.fetched_at >= s.empty_since AND r.fetched_at < s.alert_at
+  )
+"""
+
+# Readings with more bikes and docks than the description of that time allows.
+STATION_CAPACITY_CONFLICTS_SQL = f"""
+WITH {STATUS_ENTRIES_CTE}, {INFO_ENTRIES_CTE},
+described AS (SELECT station_id, fetched_at, MAX(capacity) AS capacity FROM info_entries GROUP BY station_id, fetched_at)
+SELECT s.station_id, s.fetched_at, s.bikes, s.docks, i.capacity, i.fetched_at AS described_at
+FROM status_entries s ASOF JOIN described i ON s.station_id = i.station_id AND s.fetched_at >= i.fetched_at
+WHERE s.bikes + s.docks > i.capacity
+"""
