@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from tidewater.functions.numeric import half_up
 from tidewater.operators.aggregate import column_audit, crosstab
 from tidewater.operators.clean import dedup
+from tidewater.operators.graph import connected_components
 from tidewater.operators.relational import lookup, orphans
 from tidewater.operators.windows import with_group_total
 from tidewater.sources import schemas
 from tidewater.sources.io import load_table, read_csv, read_parquet, write_results, write_table
+from tidewater.workspace import checkpoint_root
 
 # Injury severity codes and the cross-table column for each.
 SEVERITY_LABELS = {1: "unhurt", 2: "killed", 3: "hospitalised", 4: "light"}
@@ -350,19 +352,36 @@ def run_vehicle_severity(spark: SparkSession, root: str) -> DataFrame:
 _DEGREES = r"^(-?)([0-9]+)(?:,([0-9]+))?$"
 
 
-def tenth_degree(c: Column) -> Column:
-    """Text such as '48,8566' as whole tenths of a degree, rounded down; NULL when zero or unreadable.
+def degree_cell(c: Column, digits: int) -> Column:
+    """Text such as '48,8566' as whole 10 ** -``digits`` degrees, rounded down; NULL when zero or unreadable.
 
     Works on the digits, so no binary fraction can tip a value over a cell's edge.
     """
     text = F.trim(c)
     part = lambda i: F.regexp_extract(text, _DEGREES, i)
-    tenths = F.concat(part(2), F.rpad(F.substring(part(3), 1, 1), 1, "0")).try_cast("int")
-    below = F.when(F.substring(part(3), 2, 1_000).rlike("[1-9]"), 1).otherwise(0)
-    cell = F.when(part(1) == "-", -tenths - below).otherwise(tenths)
+    whole = F.concat(part(2), F.rpad(F.substring(part(3), 1, digits), digits, "0")).try_cast("int")
+    below = F.when(F.substring(part(3), digits + 1, 1_000).rlike("[1-9]"), 1).otherwise(0)
+    cell = F.when(part(1) == "-", -whole - below).otherwise(whole)
     return F.when(text.rlike(_DEGREES) & text.rlike("[1-9]"), cell)
 
 
+def tenth_degree(c: Column) -> Column:
+    """The 0.1-degree cell of a coordinate as text."""
+    return degree_cell(c, 1)
+
+
+def hurt_people(crash_people: DataFrame) -> DataFrame:
+    """Killed and hospitalised people per crash that has any."""
+    return people(crash_people.where(F.col("grav").isin(2, 3))).groupBy("num_acc").agg(
+        F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed"),
+        F.count(F.when(F.col("grav") == 3, F.lit(1))).alias("hospitalised"),
+    )
+
+
+def _total(name: str) -> Column:
+    return F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
+
+
 def department_map(road_crashes: DataFrame, crash_people: DataFrame) -> DataFrame:
     """Crashes, killed and hospitalised people per department and 0.1-degree cell.
 
@@ -373,12 +392,44 @@ def department_map(road_crashes: DataFrame, crash_people: DataFrame) -> DataFram
     cells = ["dep", "lat_cell", "lon_cell"]
     crashes = road_crashes.select("num_acc", "dep", F.when(placed, lat).alias("lat_cell"), F.when(placed, lon).alias("lon_cell"))
     crashes = crashes.groupBy("num_acc", *cells).agg(F.count(F.lit(1)).alias("crashes"))
-    hurt = people(crash_people.where(F.col("grav").isin(2, 3))).groupBy("num_acc").agg(
-        F.count(F.when(F.col("grav") == 2, F.lit(1))).alias("killed"),
-        F.count(F.when(F.col("grav") == 3, F.lit(1))).alias("hospitalised"),
+    found = lookup(crashes, hurt_people(crash_people), "num_acc", "num_acc", how="left")
+    return found.groupBy(*cells).agg(*map(_total, ("crashes", "killed", "hospitalised")))
+
+
+def black_spots(road_crashes: DataFrame, crash_people: DataFrame, min_crashes: int = 5) -> DataFrame:
+    """Places where crashes cluster, named by their southernmost, then westernmost 0.01-degree cell.
+
+    A cell is dense if it holds a crash and, with its eight neighbours, at least
+    ``min_crashes``.  Dense cells that touch make up one spot, however long the
+    chain.  Crashes are added up per cell first, so a busy crossing is one row.
+    """
+    checkpoint_root(road_crashes.sparkSession)
+    lat, lon = (degree_cell(F.col(name), 2).cast("long") for name in ("lat", "lon"))
+    # One number per cell, in the order of latitude and then longitude; a step north adds one to the upper half.
+    north = 1 << 32
+    placed = road_crashes.select("num_acc", (lat * north + lon + (north >> 1)).alias("cell")).where("cell IS NOT NULL")
+    found = lookup(placed.groupBy("num_acc", "cell").agg(F.count(F.lit(1)).alias("crashes")), hurt_people(crash_people), "num_acc", "num_acc", how="left")
+    cells = found.groupBy("cell").agg(*map(_total, ("crashes", "killed", "hospitalised"))).checkpoint()
+
+    neighbours = lambda steps: F.explode(F.array(*[F.col("cell") + step for step in steps]))
+    around = cells.select(neighbours([y * north + x for y in (-1, 0, 1) for x in (-1, 0, 1)]).alias("near"), "crashes")
+    dense = around.groupBy("near").agg(F.sum("crashes").alias("n")).where(F.col("n") >= min_crashes).select("near")
+    dense = cells.join(dense, F.col("cell") == F.col("near"), "left_semi").checkpoint()
+
+    links = dense.select(F.col("cell").alias("a"), neighbours([1, north - 1, north, north + 1]).alias("b"))
+    spots = connected_components(links.join(dense.select(F.col("cell").alias("b")), "b", "left_semi"))
+    named = lookup(dense, spots, "cell", "node", how="left").withColumn("spot", F.coalesce("component", "cell"))
+    totals = named.groupBy("spot").agg(F.count(F.lit(1)).alias("cells"), *map(_total, ("crashes", "killed", "hospitalised")))
+    return totals.select(
+        F.shiftright("spot", 32).cast("int").alias("lat_cell"),
+        (F.col("spot").bitwiseAND(north - 1) - (north >> 1)).cast("int").alias("lon_cell"),
+        "cells", "crashes", "killed", "hospitalised",
     )
-    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("long").alias(name)
-    return lookup(crashes, hurt, "num_acc", "num_acc", how="left").groupBy(*cells).agg(*map(total, ("crashes", "killed", "hospitalised")))
+
+
+def run_black_spots(spark: SparkSession, root: str, min_crashes: int = 5) -> DataFrame:
+    t = tables(spark, root)
+    return black_spots(t["road_crashes"], t["crash_people"], min_crashes)
 
 
 def run_department_map(spark: SparkSession, root: str) -> DataFrame:
