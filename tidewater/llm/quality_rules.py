@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.ngram_join import likely_among
 from tidewater.llm.storage import saved
 
 #: Texts with fewer words fail.
@@ -28,6 +29,8 @@ MIN_DIFFERENT = 0.25
 MIN_LINE_WORDS = 5
 #: Words at either end of a line by which an edited copy of it is recognised.
 END_WORDS = 4
+#: A shorter line that recurs alone, between lines that don't, is an ordinary sentence and stays.
+MIN_SINGLE_WORDS = 20
 #: A document is rejected when less than this share of its words is left.
 MIN_WORDS_LEFT = 0.3
 
@@ -41,8 +44,13 @@ def split_words(text: Column) -> Column:
 
 
 def _line_key(line: Column) -> Column:
-    """A hash that ignores case, spacing and the values of digits."""
-    return F.xxhash64(F.translate(F.lower(line), "0123456789" + _SPACES, "0" * 10))
+    """A hash that ignores case and spacing, and the values of digits where they are few.
+
+    So page numbers and years don't tell notices apart, but rows of figures differ.
+    """
+    plain = F.translate(F.lower(line), _SPACES, "")
+    digits = F.char_length(plain) - F.char_length(F.translate(plain, "0123456789", ""))
+    return F.xxhash64(F.when(4 * digits <= F.char_length(plain), F.translate(plain, "123456789", "0" * 9)).otherwise(plain))
 
 
 def _ends(words: Column) -> list[Column]:
@@ -87,6 +95,22 @@ def _places(passages: Column, keys: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(covering, lambda p: F.sequence(p["first"], p["first"] + p["size"] - 1))))
 
 
+def _with_removed(df: DataFrame, keys: str) -> DataFrame:
+    """Add removed, the places of the lines to take out, from lines, passages and the column ``keys``.
+
+    A short line goes only with a neighbour, or at the edge of the text.
+    """
+    df = df.withColumn("covered", F.array_sort(_places(F.col("passages"), F.col(keys))))
+
+    def goes(place: Column, i: Column) -> Column:
+        beside = (F.get("covered", i - 1) == place - 1, F.get("covered", i + 1) == place + 1)
+        at_edge = (place == 0) | (place == F.size("lines") - 1)
+        long = F.get("lines", place)["words"] >= MIN_SINGLE_WORDS
+        return at_edge | long | F.coalesce(beside[0], F.lit(False)) | F.coalesce(beside[1], F.lit(False))
+
+    return df.withColumn("removed", F.filter("covered", goes)).drop("covered")
+
+
 def _window_hashes(words: Column) -> Column:
     """A hash per window of ``WINDOW`` words, none for shorter texts."""
     starts = F.sequence(F.lit(1), F.size(words) - (WINDOW - 1))
@@ -120,16 +144,22 @@ def _with_repeat_words(df: DataFrame) -> DataFrame:
     return df.withColumn("n_repeat_words", F.coalesce(total, F.lit(0).cast("long"))).drop("sorted", "as_next", "starts")
 
 
+def _own_key() -> Column:
+    """What tells rows without a doc_id apart: their text; null for all others."""
+    return F.when(F.col("doc_id").cast("long").isNull(), F.xxhash64(F.coalesce(F.col("text").cast("string"), F.lit(""))))
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """Per document its own measures and its lines.
 
-    Returns row (a number of its own), doc_id, host, n_words, word_chars,
+    Returns row (a number of its own), doc_id, own_key (a hash of the text where
+    doc_id is null), host (a hash), n_words, word_chars,
     n_symbols, n_dup_lines, n_repeat_words, base_failed, lines (key, words,
     head, tail) and passages (key, first, size).
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("host"), text.alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(F.coalesce(F.col("source").cast("string"), F.lit(""))).alias("host"), text.alias("text")
     )
     rows = rows.withColumns(
         {
@@ -141,6 +171,7 @@ def measure(docs: DataFrame) -> DataFrame:
     rows = _with_lines(_with_repeat_words(rows)).select(
         F.monotonically_increasing_id().alias("row"),
         "doc_id",
+        _own_key().alias("own_key"),
         "host",
         F.size("words").cast("long").alias("n_words"),
         without(_SPACES).cast("long").alias("word_chars"),
@@ -178,8 +209,10 @@ def boilerplate(measured: DataFrame) -> DataFrame:
     for boilerplate.
     """
     passages = measured.where("doc_id is not null").select("host", "row", F.explode(F.array_distinct("passages.key")).alias("key"))
-    often = passages.groupBy("host", "key").agg(F.count("*").alias("docs")).where(F.col("docs") > MAX_LINE_DOCUMENTS)
-    shared = saved(passages.join(often.select("host", "key"), ["host", "key"]), "frequent")
+    passages = passages.withColumn("spot", F.xxhash64("host", "key"))
+    often = saved(passages.groupBy("spot").agg(F.count("*").alias("docs")).where(F.col("docs") > MAX_LINE_DOCUMENTS).select("spot"), "often")
+    # Most passages are rare: leave them out before the join shuffles them.
+    shared = saved(likely_among(passages, "spot", often).join(often, "spot").drop("spot"), "frequent")
     families = shared.join(_families(measured, shared), "row", "left").groupBy("host", "key", F.coalesce("family", F.lit(0)).alias("family"))
     families = families.agg(F.count("*").alias("docs")).groupBy("host", "key").agg(F.count("*").alias("families"), F.sum("docs").alias("docs"))
     found = families.where((F.col("families") > MAX_LINE_DOCUMENTS) & (F.col("families") >= MIN_DIFFERENT * F.col("docs")))
@@ -196,13 +229,17 @@ def judge(docs: DataFrame) -> DataFrame:
     without one are judged on their own measures only.  An empty table gives an
     empty result.
     """
+    return _judged(docs).drop("own_key")
+
+
+def _judged(docs: DataFrame) -> DataFrame:
     measured = saved(measure(docs), "measures")
-    judged = measured.join(boilerplate(measured), "row", "left")
-    places = _places(F.col("passages"), F.col("removed_passages"))
-    removed_words = F.aggregate(places, F.lit(0).cast("long"), lambda n, i: n + F.get("lines", i)["words"])
+    judged = _with_removed(measured.join(boilerplate(measured), "row", "left"), "removed_passages")
+    removed_words = F.aggregate("removed", F.lit(0).cast("long"), lambda n, i: n + F.get("lines", i)["words"])
     judged = judged.withColumn("n_words_left", F.col("n_words") - F.coalesce(removed_words, F.lit(0)))
     return judged.select(
         "doc_id",
+        "own_key",
         *("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"),
         (~F.col("base_failed") & (F.col("n_words_left") >= MIN_WORDS_LEFT * F.col("n_words"))).alias("kept"),
         "n_words_left",
@@ -216,8 +253,8 @@ def _without_passages(docs: DataFrame) -> DataFrame:
     placed = F.transform("all_lines", lambda line, i: F.struct(line.alias("line"), i.alias("place")))
     docs = docs.withColumn("full", F.filter(placed, lambda p: F.translate(p["line"], _SPACES, "") != ""))
     docs = _with_lines(docs.withColumn("full_lines", F.col("full.line"))).withColumn("passages", _passages(F.col("lines")))
-    places = _places(F.col("passages"), F.col("removed_now"))
-    docs = docs.withColumn("gone", F.transform(places, lambda i: F.get("full", i)["place"]))
+    docs = _with_removed(docs, "removed_now")
+    docs = docs.withColumn("gone", F.transform("removed", lambda i: F.get("full", i)["place"]))
     left = F.filter("all_lines", lambda line, i: ~F.array_contains("gone", i))
     return docs.withColumn("text", F.when(F.size("gone") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
 
@@ -229,11 +266,13 @@ def keep_good(docs: DataFrame) -> DataFrame:
     doc_id, all stay if one passes; rows without a doc_id go when they fail on
     their own.
     """
-    verdicts = judge(docs).where("kept").groupBy(F.col("doc_id").alias("judged_id"))
+    verdicts = _judged(docs).where("kept").groupBy(F.col("doc_id").alias("judged_id"), F.col("own_key").alias("judged_key"))
     removed = F.flatten(F.collect_set("removed_passages"))
     verdicts = verdicts.agg(F.when(F.size(removed) > 0, removed).alias("removed_now"))
-    kept = docs.join(verdicts, F.col("doc_id").eqNullSafe(F.col("judged_id")))
-    kept = _without_passages(kept.select(F.struct(*docs.columns).alias("doc"), "text", "removed_now"))
+    # Packed into one column, so that no name clashes with those used here.
+    packed = docs.select(F.struct("*").alias("doc"), F.col("doc_id").cast("long").alias("id"), _own_key().alias("key"), "text")
+    kept = packed.join(verdicts, F.col("id").eqNullSafe(F.col("judged_id")) & F.col("key").eqNullSafe(F.col("judged_key")))
+    kept = _without_passages(kept.select("doc", "text", "removed_now"))
     kept = kept.select(*(F.col("text") if name == "text" else F.col("doc")[name].alias(name) for name in docs.columns))
     return kept.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else kept
 
