@@ -17,14 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.linear import BUCKETS, counted, fit_ftrl, gram_buckets, softmax
+from tidewater.llm.linear import BUCKETS, counted, drawn, fit_ftrl, gram_buckets, softmax
 
-#: Labelled documents that the model is fitted to, on average.
+#: Labelled documents that the model is fitted to, on average, and those of each language at least, if it has them.
 SAMPLE_DOCUMENTS = 2_000
+LEAST_OF_LANGUAGE = 200
 #: Prediction for texts without letters.
 UNDETERMINED = "und"
 
-_NO_LETTERS = re.compile(r"[\W\d_]+")
+# Signs such as fractions and raised digits count as word characters, but aren't letters.
+_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+_NO_LETTERS = re.compile(rf"[\W_{_SIGNS}]+")
 _SCALE = 100.0
 
 
@@ -78,8 +81,11 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     Without any labelled text with letters the model knows no language.
     """
     docs_in, total = _document_counts(labelled)
-    part = min(1.0, SAMPLE_DOCUMENTS / max(total, 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
+    sizes = dict(labelled.groupBy("lang").count().collect())  # one row per language
+    if not sizes:
+        return LanguageModel([], np.zeros((BUCKETS, 0)), 1.0)
+    parts = {lang: max(SAMPLE_DOCUMENTS / total, LEAST_OF_LANGUAGE / size) for lang, size in sizes.items()}
+    chosen = labelled.where(drawn(F.create_map(*(F.lit(x) for pair in parts.items() for x in pair))[F.col("lang")], "doc_id"))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

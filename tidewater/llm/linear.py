@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 #: Buckets that n-grams are hashed into.
 BUCKETS = 1 << 16
@@ -61,3 +63,12 @@ def fit_ftrl(
             pull[at] = z + slope - (np.sqrt(more) - np.sqrt(n)) / rate * w
             spent[at] = more
     return weights(pull, spent)
+
+
+def drawn(part: Column | float, *columns: str) -> Column:
+    """Whether a row belongs to a sample of about ``part`` (0 to 1) of all rows, by a hash of ``columns``.
+
+    The hash is compared over its whole range, so even one row in a trillion can be asked for.
+    """
+    part = part if isinstance(part, Column) else F.lit(float(part))
+    return (part >= 1) | (F.xxhash64(*columns) < part * 2.0**64 - 2.0**63)

@@ -34,9 +34,9 @@ def _look_up(table: dict, key: Column, default) -> Column:
     return F.coalesce(F.try_element_at(pairs, key), F.lit(default))
 
 
-def _tokens() -> Column:
+def _tokens(text: str) -> Column:
     """Tokens of a text, estimated as a quarter of its bytes."""
-    return F.ceil(F.octet_length(F.coalesce(F.col("text").cast("string"), F.lit(""))) / 4).cast("long")
+    return F.ceil(F.octet_length(F.coalesce(F.col(text).cast("string"), F.lit(""))) / 4).cast("long")
 
 
 def _share_out(nodes: DataFrame, parent: list[str]) -> DataFrame:
@@ -87,18 +87,16 @@ def mix(
 
     Returns every column of ``docs``, and the chosen documents' ``mix_domain``,
     ``mix_tokens`` and ``mix_epoch``; a document used in several epochs has a row
-    for each.  The total stays below the budget by less than one document per
+    for each.  Columns of ``docs`` with these three names are replaced.  The total stays below the budget by less than one document per
     source.  Null languages and sources form branches of their own, sources
     without a domain belong to "other", and null and empty texts have no tokens.
     Equal rows are chosen one by one.  The same seed gives the same choice.
     """
-    name = lambda c: F.coalesce(F.col(c).cast("string"), F.lit(""))
-    place = lambda epoch: F.xxhash64(F.lit(seed), epoch, "doc_id", "text")
-    rows = docs.select(
-        *(F.col(f"`{c}`") for c in docs.columns),
-        _look_up(domains, name("source"), "other").alias("mix_domain"),
-        _tokens().alias("mix_tokens"),
-    )
+    given = {c: f"given{i}" for i, c in enumerate(docs.columns)}  # names that clash with none used here
+    name = lambda c: F.coalesce(F.col(given[c]).cast("string"), F.lit(""))
+    place = lambda epoch: F.xxhash64(F.lit(seed), epoch, given["doc_id"], given["text"])
+    domain = _look_up(domains, name("source"), "other")
+    rows = docs.toDF(*given.values()).select("*", domain.alias("mix_domain"), _tokens(given["text"]).alias("mix_tokens"))
     keyed = rows.withColumns({"domain_": F.col("mix_domain"), "tongue_": name("lang"), "origin_": name("source")})
     leaf = [f"{level}_" for level in LEVELS]
     sources = keyed.groupBy(*leaf).agg(F.count("*").alias("docs"), F.sum("mix_tokens").alias("tokens")).toDF(*LEVELS, "docs", "tokens")
@@ -123,10 +121,11 @@ def mix(
     cut = begun.where("end_ > rest_").withColumn("upto_", F.col("start_") + F.sum("mix_tokens").over(inside))
     cut = cut.where("upto_ <= rest_").drop("upto_")
 
-    columns = [*(F.col(f"`{c}`") for c in docs.columns), F.col("mix_domain"), F.col("mix_tokens")]
+    columns = [*map(F.col, given.values()), F.col("mix_domain"), F.col("mix_tokens")]
     last = begun.where("end_ <= rest_").union(cut).select(*columns, (F.col("whole_") + 1).alias("mix_epoch"))
     full = dealt.where("whole_ > 0").select(*columns, F.explode(F.sequence(F.lit(1), "whole_")).alias("mix_epoch"))
-    return full.union(last)
+    added = ["mix_domain", "mix_tokens", "mix_epoch"]
+    return full.union(last).select(*(F.col(n).alias(c) for c, n in given.items() if c not in added), *added)
 
 
 def run_mixing(spark, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.linear import BUCKETS, counted, fit_ftrl, gram_buckets, softmax
+from tidewater.llm.linear import BUCKETS, drawn, counted, fit_ftrl, gram_buckets, softmax
 from tidewater.llm.words import word_hashes
 
 #: Documents that the scorer is fitted to, on average.
@@ -95,7 +95,7 @@ def fit_scorer(docs: DataFrame) -> np.ndarray:
     patterns = np.array([row[:-1] for row in found])
     counts = np.array([row[-1] for row in found], float)
     good = {tuple(p): g for p, g in zip(patterns.tolist(), reliabilities(patterns, counts))}
-    part = int(min(1.0, SAMPLE_DOCUMENTS / counts.sum()) * 1_000_000)
+    part = SAMPLE_DOCUMENTS / counts.sum()
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,7 +103,7 @@ def fit_scorer(docs: DataFrame) -> np.ndarray:
             columns = [batch.column("votes"), pa.array([r[0] for r in rows], pa.list_(pa.int64())), pa.array([r[1] for r in rows], pa.list_(pa.float64()))]
             yield pa.RecordBatch.from_arrays(columns, ["votes", "at", "x"])
 
-    chosen = voted.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000)) < part)
+    chosen = voted.where(drawn(part, "doc_id", "text"))
     chosen = chosen.select(F.array(*names).alias("votes"), F.col("text").cast("string").alias("text"))
     rows = sorted(chosen.mapInArrow(features, "votes array<int>, at array<long>, x array<double>").collect())
     chances = np.array([good[tuple(row["votes"])] for row in rows]).reshape(-1, 1)
