@@ -12,6 +12,10 @@ from tidewater.llm import byte_bpe, mixing, ngram_join, personal_data, quality_r
 from tidewater.llm.storage import saved
 
 
+#: Part of the tokens that mixing keeps; the rest goes from branches that are over their weight.
+KEPT_TOKENS = 0.9
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules, and boilerplate lines from the others."""
     return quality_rules.keep_good(docs)
@@ -28,8 +32,8 @@ def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Choose documents by the corpus's target weights; none is used twice."""
-    return mixing.mix(docs, epochs=1).select(*docs.columns)
+    """Choose documents by the corpus's target weights, ``KEPT_TOKENS`` of all tokens; none is used twice."""
+    return mixing.mix(docs, share=KEPT_TOKENS, epochs=1).select(*docs.columns)
 
 
 def encoded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
