@@ -25,15 +25,18 @@ LEAST_OF_LANGUAGE = 200
 #: Prediction for texts without letters.
 UNDETERMINED = "und"
 
+_NO_LETTERS = re.compile(r"[\W\d_]+")
 # Signs such as fractions and raised digits count as word characters, but aren't letters.
-_SIGNS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-_NO_LETTERS = re.compile(rf"[\W_{_SIGNS}]+")
+_SIGNS = frozenset(c for c in map(chr, range(0x80, 0x110000)) if c.isalnum() and not c.isalpha())
 _SCALE = 100.0
 
 
 def letter_grams(text: str | None) -> np.ndarray:
     """Buckets of the one- to three-character n-grams of a text's letters and word gaps; none without letters."""
-    letters = _NO_LETTERS.sub(" ", (text or "").lower())
+    text = (text or "").lower()
+    for sign in () if text.isascii() else _SIGNS.intersection(text):
+        text = text.replace(sign, " ")
+    letters = _NO_LETTERS.sub(" ", text)
     if not letters.strip():
         return np.zeros(0, np.int32)
     return gram_buckets(np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32), 3)
