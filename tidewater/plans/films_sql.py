@@ -102,3 +102,21 @@ norm AS (
 SELECT tag, COUNT(*) AS taggings, COUNT(DISTINCT movieid) AS films, COUNT(DISTINCT userid) AS users
 FROM norm WHERE tag <> '' GROUP BY tag
 """
+
+# Pairs of films of whose fans at least three in ten like both.
+FILM_LIKED_TOGETHER_SQL = f"""
+WITH {CURRENT_CTE},
+likes AS (
+    SELECT userid, movieid, COUNT(*) OVER (PARTITION BY movieid) AS fans FROM current_ratings WHERE rating >= 4
+),
+pairs AS (
+    SELECT a.movieid AS movieid_a, b.movieid AS movieid_b, a.fans AS fans_a, b.fans AS fans_b, COUNT(*) AS common
+    FROM likes a JOIN likes b ON a.userid = b.userid AND a.movieid < b.movieid
+    WHERE a.fans >= 10 AND b.fans >= 10
+    GROUP BY ALL
+)
+SELECT movieid_a, movieid_b, ta.title AS title_a, tb.title AS title_b, fans_a, fans_b, common,
+       {half("common / (fans_a + fans_b - common)", 4)} AS overlap
+FROM pairs LEFT JOIN film_titles ta ON ta.movieid = movieid_a LEFT JOIN film_titles tb ON tb.movieid = movieid_b
+WHERE 10 * common >= 3 * (fans_a + fans_b - common)
+"""

@@ -378,3 +378,24 @@ SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips,
        CAST(SUM(CAST(total_amount AS DECIMAL(18, 2))) AS DOUBLE) AS revenue
 FROM taxi_trips GROUP BY 1
 """
+
+# Per date: clean trips started, the most under way at once, and when that was first reached.
+UNDER_WAY_SQL = f"""
+WITH {ENRICHED_CTE},
+parts AS (
+    SELECT tpep_pickup_datetime AS p, tpep_dropoff_datetime AS d,
+           unnest(generate_series(date_trunc('day', p)::TIMESTAMP, date_trunc('day', d)::TIMESTAMP, INTERVAL 1 DAY)) AS day
+    FROM clean
+),
+changes AS (
+    SELECT day, greatest(p, day) AS moment, 1 AS change, CAST(p >= day AS INT) AS started FROM parts
+    UNION ALL
+    SELECT day, d, -1, 0 FROM parts WHERE d < day + INTERVAL 1 DAY
+),
+moments AS (SELECT day, moment, SUM(change) AS change, SUM(started) AS started FROM changes GROUP BY ALL),
+levels AS (SELECT *, SUM(change) OVER (PARTITION BY day ORDER BY moment) AS level FROM moments),
+days AS (SELECT day, MAX(level) AS peak, SUM(started) AS started FROM levels GROUP BY day)
+SELECT CAST(d.day AS DATE) AS trip_date, CAST(d.started AS BIGINT) AS started, CAST(d.peak AS BIGINT) AS peak,
+       (SELECT MIN(moment) FROM levels l WHERE l.day = d.day AND l.level = d.peak) AS peak_at
+FROM days d WHERE d.peak > 0
+"""
