@@ -42,12 +42,6 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "positi
     )
 
 
-def _partitions(df: DataFrame) -> int:
-    spark = df.sparkSession
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, df.rdd.getNumPartitions())
-
-
 def with_position(
     df: DataFrame,
     order_by: Sequence[Column],
@@ -63,11 +57,12 @@ def with_position(
     identical rows spread over many slices instead of one.  The
     sorted slices are written once to the session's checkpoint folder, so the
     per-slice counts and the rows come from the same physical slices even
-    when a lost executor forces part of the job to run again.  This is an
-    action: the sort runs when the function is called.
+    when a lost executor forces part of the job to run again.  There are
+    ``partitions`` slices, by default as many as Spark's setting for shuffles.
+    This is an action: the sort runs when the function is called.
     """
     checkpoint_root(df.sparkSession)
-    n = partitions or _partitions(df)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = list(order_by)
     if spread_ties:
         df = df.withColumn("_spread", F.rand(seed))
