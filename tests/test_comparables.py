@@ -6,8 +6,9 @@ import random
 
 import pytest
 
+from tests.reference import assert_same_rows
 from tidewater.plans import comparables
-from tidewater.plans.property import lab_clean, mutations
+from tidewater.plans.property_sql import PROPERTY_COMPARABLES_SQL
 
 
 def searched(homes, radius):
@@ -49,7 +50,7 @@ def test_made_up_homes(spark, radius, north):
     assert comparables.comparables(homes.limit(0)).count() == 0
 
 
-def test_sold_homes(spark, sf01):
-    found = comparables.run_comparables(spark, sf01)
-    homes = lab_clean(mutations(spark, sf01)).select(*found.columns[:8])
-    same(found, [r.asDict() for r in homes.collect()], 1.0)
+@pytest.mark.parametrize("tables", ["sf01", "odd"])
+def test_sold_homes_equal_their_statement(spark, tables, request):
+    folder, con = request.getfixturevalue(tables), request.getfixturevalue("duck01" if tables == "sf01" else "duck_odd")
+    assert_same_rows(comparables.run_comparables(spark, folder), con, PROPERTY_COMPARABLES_SQL)

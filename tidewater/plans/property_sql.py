@@ -119,3 +119,19 @@ SELECT a.code_departement, a.commune, a.year, a.sales, a.median_price_m2,
        {half("(a.median_price_m2 - b.median_price_m2) * 100.0::DOUBLE / b.median_price_m2", 1)} AS change_pct
 FROM y a LEFT JOIN y b ON b.code_departement = a.code_departement AND b.commune = a.commune AND b.year = a.year - 1
 """
+
+# Homes sold with those of their type sold within 1 km in the 365 days before.
+PROPERTY_COMPARABLES_SQL = f"""
+WITH {LAB_CTE},
+homes AS (SELECT *, row_number() OVER () AS home, radians(latitude) AS lat, radians(longitude) AS lon FROM lab),
+medians AS (
+    SELECT h.home, COUNT(*) AS comparables, CAST(quantile_disc(o.price_m2, 0.5) AS DOUBLE) AS median_price_m2
+    FROM homes h JOIN homes o ON o.type_local = h.type_local AND h.date_mutation - o.date_mutation BETWEEN 1 AND 365
+    WHERE 2 * 6371 * asin(sqrt(sin((h.lat - o.lat) / 2) ** 2 + cos(h.lat) * cos(o.lat) * sin((h.lon - o.lon) / 2) ** 2)) <= 1
+    GROUP BY h.home
+)
+SELECT date_mutation, code_departement, type_local, valeur_fonciere, surface_reelle_bati, longitude, latitude, price_m2,
+       COALESCE(comparables, 0) AS comparables, median_price_m2,
+       {half("100 * (price_m2 - median_price_m2) / median_price_m2", 1)} AS gap_pct
+FROM homes LEFT JOIN medians USING (home)
+"""
