@@ -54,3 +54,10 @@ def test_made_up_homes(spark, radius, north):
 def test_sold_homes_equal_their_statement(spark, tables, request):
     folder, con = request.getfixturevalue(tables), request.getfixturevalue("duck01" if tables == "sf01" else "duck_odd")
     assert_same_rows(comparables.run_comparables(spark, folder), con, PROPERTY_COMPARABLES_SQL)
+
+
+def test_pairs_of_homes_are_not_shuffled(spark, sf01):
+    found = comparables.run_comparables(spark, sf01)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    # The join is the last step that moves rows.
+    assert "SortMergeJoin" in plan and "Exchange" not in plan[: plan.index("SortMergeJoin")]

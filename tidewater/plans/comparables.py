@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
-from tidewater.operators.aggregate import exact_quantiles
 from tidewater.plans.property import lab_clean, mutations
 from tidewater.workspace import checkpoint_root
 
@@ -27,41 +26,44 @@ def comparables(homes: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """``homes`` (cleaned sales) with the number and lower median price per m² of their comparables.
 
     Those are homes of the same type, sold 1 to 365 days before and at most
-    ``radius_km`` away.  Sales are dealt out by type, grid cell and half year,
-    and a home only meets the cells and periods that its circle and year touch.
-    The median comes from counts per price.  Homes without coordinates, or
-    without comparables, stay.  The 180th meridian parts the cells.
+    ``radius_km`` away.  Homes are dealt out by type, grid cell and half year.
+    Every sale is listed in all cells and periods that its circle and the year
+    after it touch, ordered by price, so a home finds its comparables and their
+    median in the one list of its own cell.  What is shuffled grows with the
+    homes, not with the pairs of them.  Homes without coordinates, or without
+    comparables, stay.  The 180th meridian parts the cells.
     """
     checkpoint_root(homes.sparkSession)
     shown = ["date_mutation", "code_departement", "type_local", "valeur_fonciere", "surface_reelle_bati", "longitude", "latitude", "price_m2"]
-    homes = homes.select(F.monotonically_increasing_id().alias("home"), *shown).checkpoint()
-    places = homes.where("longitude is not null and latitude is not null").select(
-        "home", "type_local", "price_m2", F.unix_date("date_mutation").alias("day"), F.radians("latitude").alias("lat"), F.radians("longitude").alias("lon")
-    )
+    homes = homes.select(*shown).checkpoint()
+    placed = homes.withColumns({"day": F.unix_date("date_mutation"), "lat": F.radians("latitude"), "lon": F.radians("longitude")})
     # A little wider than the circle, so that rounding loses no neighbour.
     reach = 1.000001 * radius_km / EARTH_KM
     # Cells are about as wide as high: columns get wider, in degrees, towards the poles.
     column = lambda lon, band: F.floor(lon * F.greatest(F.cos((band + 0.5) * reach), F.lit(0.01)) / reach)
-    sold = places.withColumns({"band": F.floor(F.col("lat") / reach), "period": F.floor(F.col("day") / PERIOD)})
-    sold = sold.select("type_local", "band", column(F.col("lon"), F.col("band")).alias("column"), "period", *(F.col(c).alias(f"its_{c}") for c in ("price_m2", "day", "lat", "lon")))
+    cell = ["type_local", "band", "column", "period"]
 
     aside = F.asin(F.least(F.sin(F.lit(reach)) / F.greatest(F.cos("lat"), F.lit(1e-9)), F.lit(1.0)))
-    asking = places.drop("price_m2").withColumn("aside", aside)
-    asking = asking.withColumn("band", F.explode(F.sequence(F.floor((F.col("lat") - reach) / reach), F.floor((F.col("lat") + reach) / reach))))
+    sold = placed.where("longitude is not null and latitude is not null and price_m2 is not null").withColumn("aside", aside)
+    sold = sold.withColumn("band", F.explode(F.sequence(F.floor((F.col("lat") - reach) / reach), F.floor((F.col("lat") + reach) / reach))))
     columns = F.sequence(column(F.col("lon") - F.col("aside"), F.col("band")), column(F.col("lon") + F.col("aside"), F.col("band")))
-    asking = asking.withColumn("column", F.explode(columns))
-    asking = asking.withColumn("period", F.explode(F.sequence(F.floor((F.col("day") - DAYS) / PERIOD), F.floor((F.col("day") - 1) / PERIOD))))
+    sold = sold.withColumn("column", F.explode(columns))
+    sold = sold.withColumn("period", F.explode(F.sequence(F.floor((F.col("day") + 1) / PERIOD), F.floor((F.col("day") + DAYS) / PERIOD))))
+    lists = sold.groupBy(*cell).agg(F.sort_array(F.collect_list(F.struct("price_m2", "day", "lat", "lon"))).alias("sales"))
 
-    near = asking.join(sold, ["type_local", "band", "column", "period"]).where(
-        (F.col("day") - F.col("its_day")).between(1, DAYS)
-        & (_distance_km(F.col("lat"), F.col("lon"), F.col("its_lat"), F.col("its_lon")) <= radius_km)
+    asking = placed.withColumns({"band": F.floor(F.col("lat") / reach), "period": F.floor(F.col("day") / PERIOD)})
+    asking = asking.withColumn("column", column(F.col("lon"), F.col("band")))
+    near = lambda sale: (
+        (F.col("day") - sale["day"]).between(1, DAYS)
+        & (F.abs(F.col("lat") - sale["lat"]) <= reach)
+        & (_distance_km(F.col("lat"), F.col("lon"), sale["lat"], sale["lon"]) <= radius_km)
     )
-    prices = near.select("home", F.col("its_price_m2").alias("its_price"))
-    medians = exact_quantiles(prices, ["home"], "its_price", {"median_price_m2": 0.5}, method="lower", count_name="comparables")
+    found = asking.join(lists.hint("merge"), cell, "left").select(*shown, F.filter("sales", near)["price_m2"].alias("prices"))
+    number = F.coalesce(F.size("prices"), F.lit(0))
+    found = found.select(*shown, F.greatest(number, F.lit(0)).cast("long").alias("comparables"), F.get("prices", F.floor((number - 1) / 2).cast("int")).alias("median_price_m2"))
     median = F.col("median_price_m2").cast("double")
     gap = half_up(F.try_divide(100.0 * (F.col("price_m2") - median), median), 1)
-    found = homes.join(medians, "home", "left")
-    return found.select(*shown, F.coalesce("comparables", F.lit(0)).cast("long").alias("comparables"), median.alias("median_price_m2"), gap.alias("gap_pct"))
+    return found.select(*shown, "comparables", median.alias("median_price_m2"), gap.alias("gap_pct"))
 
 
 def run_comparables(spark: SparkSession, root: str) -> DataFrame:
