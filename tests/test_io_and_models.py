@@ -190,6 +190,13 @@ def test_every_user_gets_unrated_films_however_long_the_history(spark):
     assert len(found) == 40 * 4 and not any((r.userid, r.movieid) in rated for r in found)
 
 
+def test_text_copies_are_compressed(spark):
+    rows = spark.range(20_000).select((F.col("id") % 7).cast("double").alias("total_amount"), F.lit("a long made-up remark").alias("remark"))
+    out = {r.format: r for r in formats.convert(rows, tempfile.mkdtemp(prefix="tidewater-formats-")).collect()}
+    assert all(r.rows == 20_000 for r in out.values())
+    assert out["csv"].bytes < 20_000 * 5 and out["json"].bytes < 20_000 * 5
+
+
 def test_recommendations_accept_ids_beyond_32_bits(spark):
     rng = random.Random(13)
     base = 10**12
