@@ -190,6 +190,22 @@ def test_every_user_gets_unrated_films_however_long_the_history(spark):
     assert len(found) == 40 * 4 and not any((r.userid, r.movieid) in rated for r in found)
 
 
+def test_long_histories_add_nothing_to_the_lists_that_are_merged(spark):
+    from tidewater.operators import ml
+
+    rng = random.Random(21)
+    # Made-up factors; the first user has rated all items but one, the second nothing.
+    users, items = ([(i, [rng.gauss(0, 1) for _ in range(3)]) for i in range(n)] for n in (12, 300))
+    rated = [(0, i) for i in range(299)] + [(u, i) for u in range(2, 12) for i in rng.sample(range(300), 100)]
+    factors = lambda rows: spark.createDataFrame(rows, "id int, features array<float>")
+    found = ml.best_unrated(factors(users), factors(items), spark.createDataFrame(rated, "user long, item long"), 4).collect()
+    for user, its in users:
+        listed = sorted(((r.score, r.item) for r in found if r.user == user), reverse=True)
+        left = [(sum(a * b for a, b in zip(its, other)), i) for i, other in items if (user, i) not in set(rated)]
+        assert [i for _, i in listed[:4]] == [i for _, i in sorted(left, reverse=True)[:4]]
+        assert len(listed) <= 4 * ml.SCORE_BLOCKS
+
+
 def test_text_copies_are_compressed(spark):
     rows = spark.range(20_000).select((F.col("id") % 7).cast("double").alias("total_amount"), F.lit("a long made-up remark").alias("remark"))
     out = {r.format: r for r in formats.convert(rows, tempfile.mkdtemp(prefix="tidewater-formats-")).collect()}

@@ -10,14 +10,12 @@ per-genre figure is built from per-film totals, never from exploded ratings.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.numeric import half_up
 from tidewater.functions.temporal import epoch_to_wall_clock
-from tidewater.operators.ml import fit_als, split
+from tidewater.operators.ml import best_unrated, fit_als, split
 from tidewater.operators.ordering import top_k, with_position
 from tidewater.operators.relational import lookup
 from tidewater.operators.windows import top_n
@@ -102,39 +100,20 @@ def genre_rank(ratings: DataFrame, titles: DataFrame, min_votes: int = 30, n: in
     return best.select("genre", F.col("position").cast("int"), "movieid", "title", "votes", "mean_rating")
 
 
-def _history_tiers(current: DataFrame, base: int = 4) -> DataFrame:
-    """Users with their history tier: tier t holds histories of base**(t-1) < n <= base**t."""
-    n = F.count(F.lit(1))
-    hist = current.groupBy("userid").agg(n.alias("n"))
-    tier = F.when(F.col("n") <= 1, F.lit(0)).otherwise(F.ceil(F.log(float(base), F.col("n").cast("double"))).cast("int"))
-    return hist.withColumn("tier", tier)
-
-
 def recommend(ratings: DataFrame, k: int = 10, rank: int = 10, seed: int = 42, max_iter: int = 10) -> DataFrame:
     """Top ``k`` unrated films for every user from an ALS factorisation.
 
-    A user's exact top ``k`` unrated films are among the top ``k + n`` films
-    predicted for them, where ``n`` is the number of films they rated.  Users
-    are grouped into tiers of similar history length (one row per tier comes
-    back to the Spark driver), and each tier asks for ``k`` plus its own longest
-    history, so one heavy rater does not inflate the list kept for everybody.
+    Films that a user has rated are left out while the films are scored, so the
+    lists that are merged hold ``k`` films, however long a user's history is.
     """
     checkpoint_root(ratings.sparkSession)
-    # Written once: the fit, the tiers and the rated-film exclusion all read it.
+    # Written once: the fit and the rated-film exclusion both read it.
     current = current_ratings(ratings).select("userid", "movieid", "rating").checkpoint(eager=True)
     current, user_ids, film_ids = _int_ids(current)
     model = fit_als(current, "userid", "movieid", "rating", rank=rank, seed=seed, max_iter=max_iter)
-    tiers = _history_tiers(current)
-    stats = tiers.groupBy("tier").agg(F.max("n").alias("widest")).orderBy("tier").collect()
-    subset = lambda tier: tiers.where(F.col("tier") == tier).select(F.col("userid").cast("int").alias("userid"))
-    parts = [model.recommendForUserSubset(subset(r["tier"]), k + int(r["widest"])) for r in stats]
-    recs = reduce(DataFrame.unionByName, parts) if parts else model.recommendForAllUsers(k)
-    flat = recs.select("userid", F.explode("recommendations").alias("r")).select(
-        F.col("userid").cast("long").alias("userid"),
-        F.col("r.movieid").cast("long").alias("movieid"),
-        F.col("r.rating").cast("double").alias("score"),
-    )
-    unrated = flat.join(current.select("userid", "movieid"), ["userid", "movieid"], "left_anti")
+    rated = current.select(F.col("userid").alias("user"), F.col("movieid").alias("item"))
+    found = best_unrated(model.userFactors, model.itemFactors, rated, k)
+    unrated = found.select(F.col("user").alias("userid"), F.col("item").alias("movieid"), "score")
     best = top_n(unrated, ["userid"], [F.desc("score"), F.asc("movieid")], k)
     best = _original_ids(best, "userid", user_ids)
     best = _original_ids(best, "movieid", film_ids)
