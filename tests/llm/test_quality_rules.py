@@ -80,3 +80,16 @@ def test_odd_names_and_rows_without_an_id(spark):
 def test_rows_that_share_an_id_are_judged_one_by_one(spark, rows):
     docs = spark.createDataFrame([(1, "\n".join(prose(9, 5)), "s")] * rows + [(1, "few", "s")], "doc_id long, text string, source string")
     assert sorted(r.kept for r in quality_rules.judge(docs).collect()) == [False] + [True] * rows
+
+
+def test_passages_are_not_shuffled(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, "\n".join(prose(i, 5)) + "\nHome | News | About | Contact us today", "h") for i in range(30)]
+        quality_rules.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert any(re.search(r"\blines#", columns) for columns in shuffled)
+    assert not any(re.search(r"\bpassages#", columns) for columns in shuffled)
