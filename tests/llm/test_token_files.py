@@ -36,6 +36,24 @@ def test_parts_encode_like_whole_texts(tokenizer):
             assert np.frombuffer(packed, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_repeated_word_is_looked_up_once():
+    class Counted(dict):
+        lookups = 0
+
+        def get(self, *args):
+            self.lookups += 1
+            return super().get(*args)
+
+        def __getitem__(self, part):
+            self.lookups += 1
+            return super().__getitem__(part)
+
+    encoder = token_files.TextEncoder(VOCABULARY)
+    first = encoder.encode(["a" + " word" * 1000])
+    encoder.known = Counted(encoder.known)
+    assert encoder.encode(["a" + " word" * 1000]) == first and encoder.known.lookups == 1
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 255, 256, 257, 70_000])
 def test_codes_round_trip(size):
     pick = np.random.default_rng(size)

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -74,24 +75,45 @@ class TextEncoder:
             self.known[part] = packed[start : 4 * cut + 4]
             start = 4 * cut + 4
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Per text its ids as little-endian unsigned 32-bit integers."""
-        if self.remembered > REMEMBERED:
-            self.known, self.remembered = {}, 0
-        cut = [_GAP.split(text) if _ODD_GAP.search(text) else text.split(" ") for text in texts]
+    def _recall(self, parts: list[str]) -> list[bytes]:
+        """The ids of every part; those not met before are encoded first."""
+        found = list(map(self.known.get, parts))
+        missing = [i for i, ids in enumerate(found) if ids is None]
         new, size = [], 0
-        for part in set().union(*(parts[1:] for parts in cut)).difference(self.known):
-            new.append(part)
-            size += len(part)
-            if size > FRAME:
+        for i in missing:
+            new.append(parts[i])
+            size += len(parts[i])
+            if size > FRAME or i == missing[-1]:
                 self._learn(new)
                 self.remembered += size
                 new, size = [], 0
-        if new:
-            self._learn(new)
-            self.remembered += size
-        known = self.known.__getitem__
-        return [self._ids(parts[0]).tobytes() + b"".join(map(known, parts[1:])) for parts in cut]
+        for i in missing:
+            found[i] = self.known[parts[i]]
+        return found
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Per text its ids as little-endian unsigned 32-bit integers."""
+        if not texts:
+            return []
+        if self.remembered > REMEMBERED:
+            self.known, self.remembered = {}, 0
+        if any(map(_ODD_GAP.search, texts)):
+            cut = pa.array([_GAP.split(text) for text in texts], pa.list_(pa.large_string()))
+        else:
+            cut = pc.split_pattern(pa.array(texts, pa.large_string()), " ")
+        # Each different part is looked up once, then Arrow puts the ids of all parts in a row.
+        coded, bounds = cut.flatten().dictionary_encode(), cut.offsets.to_numpy()
+        places, firsts = coded.indices.to_numpy().copy(), bounds[:-1]
+        first_parts = coded.dictionary.take(pa.array(places[firsts])).to_pylist()
+        places[firsts] = len(coded.dictionary) + np.arange(len(texts))  # these follow no space
+        inner = np.bincount(places, minlength=len(coded.dictionary))[: len(coded.dictionary)] > 0
+        parts = coded.dictionary.filter(pa.array(inner)).to_numpy(zero_copy_only=False).tolist()
+        places = np.concatenate([np.cumsum(inner) - 1, len(parts) + np.arange(len(texts))])[places]
+        ids = self._recall(parts) + [self._ids(part).tobytes() for part in first_parts]
+        row = pa.array(ids, pa.large_binary()).take(pa.array(places))
+        ends = np.frombuffer(row.buffers()[1], np.int64)[bounds].tolist()
+        packed = memoryview(row.buffers()[2] or b"")
+        return [packed[start:end].tobytes() for start, end in zip(ends, ends[1:])]
 
 
 @functools.cache
